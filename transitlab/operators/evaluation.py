@@ -6,11 +6,11 @@ gathering scores anywhere:
 
 1. rows are reduced to one row per distinct score (and group) with counts of
    positives and negatives, using a map-side partial aggregation;
-2. those rows are range-partitioned by score, so every partition holds a run of
-   consecutive scores;
-3. each partition sums, in score order, the negatives below each score, and a
-   tiny table of per-partition negative totals (one row per partition) gives
-   the negatives in all earlier partitions;
+2. score boundaries from approximate quantiles (one small job) cut the scores
+   into buckets of consecutive scores and similar size;
+3. each bucket sums, in score order, the negatives below each score, and a
+   small table of per-bucket negative totals (one row per bucket) gives the
+   negatives in all earlier buckets;
 4. every positive adds the negatives below its score plus half the negatives
    at its score; the sum over all scores divided by P*N is the area.
 """
@@ -19,7 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import math
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,40 +45,58 @@ def score_with_weights(
     )
 
 
+def score_buckets(counts: DataFrame, score: str, n: int) -> list[float]:
+    """Up to ``n - 1`` increasing score boundaries splitting ``counts`` into runs of similar size.
+
+    Taken once from approximate quantiles (one job, ``n`` numbers reach the
+    driver), so every later use of the boundaries sees the same buckets.
+    """
+    if n <= 1:
+        return []
+    probs = [i / n for i in range(1, n)]
+    cuts = counts.approxQuantile(score, probs, 1.0 / (4 * n))
+    return sorted({float(c) for c in cuts if c is not None and not math.isnan(c) and not math.isinf(c)})
+
+
 def area_under_roc(
     df: DataFrame,
     score: str,
     label: str,
     group_cols: Sequence[str] = (),
-    num_partitions: int | None = None,
+    num_buckets: int | None = None,
 ) -> DataFrame:
     """Exact area under the ROC curve of ``score`` against a 0/1 ``label``.
 
     One row per group (one row in all when ``group_cols`` is empty): the group
-    columns and ``auc``, null when a class is absent. ``group_cols`` should have
-    few distinct values, e.g. one per model of a grid.
+    columns and ``auc``, null when a class is absent. Rows with a null score
+    are left out; NaN ranks above every number. ``group_cols`` should have few
+    distinct values, e.g. one per model of a grid. Runs one small job to place
+    the score buckets; the result is otherwise lazy.
     """
     g = [col(c).alias(c) for c in group_cols]
     names = list(group_cols)
     spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(*g, col(score).alias("_s")).agg(
-        F.sum(F.when(col(label) == 1, 1).otherwise(0)).alias("_pos"),
-        F.sum(F.when(col(label) == 0, 1).otherwise(0)).alias("_neg"),
-    )
-    ranged = counts.repartitionByRange(n, *[F.col(c) for c in names], F.col("_s")).withColumn(
-        "_part", F.spark_partition_id()
+    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = (
+        df.filter(col(score).isNotNull())
+        .groupBy(*g, col(score).cast("double").alias("_s"))
+        .agg(
+            F.sum(F.when(col(label) == 1, 1).otherwise(0)).alias("_pos"),
+            F.sum(F.when(col(label) == 0, 1).otherwise(0)).alias("_neg"),
+        )
     )
-    below = Window.partitionBy("_part", *names).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    within = ranged.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-    earlier = Window.partitionBy(*names).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    splits = [-math.inf, *score_buckets(counts, "_s", n), math.inf]
+    bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(counts)
+    below = Window.partitionBy(*names, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    within = bucketed.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    earlier = Window.partitionBy(*names).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        ranged.groupBy("_part", *names)
-        .agg(F.sum("_neg").alias("_part_neg"))
-        .withColumn("_neg_offset", F.coalesce(F.sum("_part_neg").over(earlier), F.lit(0)))
-        .drop("_part_neg")
+        bucketed.groupBy(*names, "_b")
+        .agg(F.sum("_neg").alias("_bucket_neg"))
+        .withColumn("_neg_offset", F.coalesce(F.sum("_bucket_neg").over(earlier), F.lit(0)))
+        .drop("_bucket_neg")
     )
-    pairs = within.join(offsets, ["_part", *names]).select(
+    pairs = within.join(offsets, [*names, "_b"]).select(
         *names,
         (F.col("_pos") * (F.col("_neg_offset") + F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_won"),
         "_pos",
@@ -89,7 +110,7 @@ def area_under_roc(
     if names:
         return result
     # A global aggregate over no rows still gives one row (with a null area).
-    return df.sparkSession.createDataFrame([(None,)], "auc double").unionByName(result).agg(F.max("auc").alias("auc"))
+    return spark.createDataFrame([(None,)], "auc double").unionByName(result).agg(F.max("auc").alias("auc"))
 
 
 def approx_area_under_roc(df: DataFrame, score: str, label: str, num_bins: int = 1000) -> DataFrame:

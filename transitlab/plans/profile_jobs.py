@@ -28,6 +28,64 @@ from transitlab.plans.cleaning import filtered_catalogue
 from transitlab.sources.parquet import read_table
 
 
+# SQL statements (DuckDB dialect) of what the jobs below return, over views named
+# after the tables; the tests compare each job with its statement.
+TABLE_SHAPE_SQL = """
+SELECT count(*) AS n_rows,
+       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns
+         WHERE table_name = 'koi_cumulative') AS n_columns
+FROM koi_cumulative
+"""
+
+DISPOSITION_COUNTS_SQL = """
+SELECT koi_disposition, count(*) AS count FROM koi_cumulative GROUP BY koi_disposition
+"""
+
+DISPOSITION_COUNTS_BY_STAR_SQL = """
+SELECT kepid, koi_disposition, count(*) AS count FROM koi_cumulative GROUP BY kepid, koi_disposition
+"""
+
+DISPOSITION_COUNTS_BY_DELIVERY_SQL = """
+SELECT koi_tce_delivname, koi_disposition, count(*) AS count
+FROM koi_cumulative GROUP BY koi_tce_delivname, koi_disposition
+"""
+
+DISTINCT_COUNT_WITH_NULL_SQL = """
+SELECT count(DISTINCT koi_eccen_err1) + CASE WHEN count(*) > count(koi_eccen_err1) THEN 1 ELSE 0 END AS n_distinct
+FROM koi_cumulative WHERE koi_disposition IS DISTINCT FROM 'CANDIDATE'
+"""
+
+DESCRIBE_DECIDED_COLUMNS_SQL = """
+WITH decided AS (SELECT * FROM koi_cumulative WHERE koi_disposition IS DISTINCT FROM 'CANDIDATE')
+SELECT 'koi_disposition' AS "column", count(koi_disposition) AS count,
+       avg(TRY_CAST(koi_disposition AS DOUBLE)) AS mean, stddev_samp(TRY_CAST(koi_disposition AS DOUBLE)) AS stddev,
+       min(koi_disposition) AS min, max(koi_disposition) AS max
+FROM decided
+UNION ALL
+SELECT 'koi_eccen', count(koi_eccen), avg(koi_eccen), stddev_samp(koi_eccen),
+       CAST(min(koi_eccen) AS VARCHAR), CAST(max(koi_eccen) AS VARCHAR)
+FROM decided
+"""
+
+ROWID_DUPLICATE_REPORT_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM koi_cumulative),
+     repeated AS (SELECT rowid, count(*) AS n_rows FROM koi_cumulative GROUP BY rowid HAVING count(*) >= 2)
+SELECT r.rowid, r.n_rows, count(*) AS n_versions, count(*) > 1 AS conflicting
+FROM repeated r JOIN versions v ON v.rowid = r.rowid
+GROUP BY r.rowid, r.n_rows
+"""
+
+FIRST_ROWS_BY_ROWID_SQL = """
+SELECT rowid, kepid, kepoi_name, koi_disposition, koi_score FROM koi_cumulative ORDER BY rowid LIMIT 5
+"""
+
+COLUMNS_10_TO_19_SQL = """
+SELECT koi_score, koi_fpflag_nt, koi_fpflag_ss, koi_fpflag_co, koi_fpflag_ec, koi_disp_prov, koi_comment,
+       koi_period, koi_period_err1, koi_period_err2
+FROM koi_cumulative
+"""
+
+
 def table_shape_of_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows (repeats counted) and columns of the raw catalogue."""
     return table_shape(read_table(spark, data_dir, RAW_CATALOGUE))
