@@ -85,7 +85,8 @@ def area_under_roc(
             F.sum(F.when(col(label) == 0, 1).otherwise(0)).alias("_neg"),
         )
     )
-    splits = [-math.inf, *score_buckets(counts, "_s", n), math.inf]
+    # Any increasing boundaries give a right result; at least one is needed.
+    splits = [-math.inf, *(score_buckets(counts, "_s", n) or [0.0]), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(counts)
     below = Window.partitionBy(*names, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     within = bucketed.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
