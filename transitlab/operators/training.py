@@ -106,11 +106,12 @@ def l1_norm(model: LogisticRegressionModel) -> float:
 def margins_of_models(df: DataFrame, vector: str, models: Sequence[LogisticRegressionModel]) -> DataFrame:
     """Explode each row into one ``(model, margin)`` row per model, scored on ``vector``.
 
-    Margins are ``intercept + w . x`` over the non-zero weights only, as plain
-    column arithmetic on the vector's elements, so scoring a whole grid of
-    models is one pass over the rows.
+    The vector is unpacked once per row; each margin is ``intercept + w . x``
+    over the model's non-zero weights, as plain column arithmetic, so scoring a
+    whole grid of models is one pass over the rows.
     """
-    x = vector_to_array(F.col(vector))
+    unpacked = df.select("*", vector_to_array(F.col(vector)).alias("_x"))
+    x = F.col("_x")
     margins = []
     for i, m in enumerate(models):
         total = F.lit(float(m.intercept))
@@ -118,7 +119,7 @@ def margins_of_models(df: DataFrame, vector: str, models: Sequence[LogisticRegre
             if w != 0.0:
                 total = total + F.lit(w) * x[j]
         margins.append(F.struct(F.lit(i).alias("model"), total.alias("margin")))
-    return df.select("*", F.inline(F.array(*margins)))
+    return unpacked.select(*df.columns, F.inline(F.array(*margins)))
 
 
 def coefficient_rows(model: LogisticRegressionModel, feature_names: Sequence[str]) -> list[tuple[str, float]]:
