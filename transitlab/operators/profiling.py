@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,12 +40,15 @@ def value_counts(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def value_shares(df: DataFrame, column: str) -> DataFrame:
-    """``value_counts`` of one column plus each group's share of all rows."""
+    """``value_counts`` of one column plus each group's share of all rows.
+
+    The total comes from a window over the grouped counts, so the input is
+    evaluated once; meant for columns with few distinct values (labels,
+    categories), since the grouped counts meet in one task for the total.
+    """
     counts = value_counts(df, column)
-    total = counts.agg(F.sum("count").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        col(column), "count", (F.col("count") / F.col("_total")).alias("share")
-    )
+    total = F.sum("count").over(Window.partitionBy())
+    return counts.select(col(column), "count", (F.col("count") / total).alias("share"))
 
 
 def distinct_count(df: DataFrame, column: str) -> DataFrame:
