@@ -191,6 +191,7 @@ def test_area_under_roc_is_null_without_both_classes(spark):
 def test_latest_decision_and_conflicts(spark):
     import datetime as dt
 
+    # Made-up vetting decisions for the test.
     t1, t2 = dt.datetime(2016, 1, 1), dt.datetime(2017, 1, 1)
     rows = [
         (1, "CONFIRMED", t1), (1, "FALSE POSITIVE", t2),  # later decision wins

@@ -25,6 +25,7 @@ ARRIVAL_SCHEMA = (
 
 
 def _arrivals(spark):
+    # Made-up arrivals for the test, with a late row, re-sent copies, nulls and NaN.
     t = dt.datetime(2019, 1, 1)
     nan = float("nan")
     rows = [
@@ -80,6 +81,7 @@ def test_star_counts_count_copies_once(spark):
 
 
 def test_latest_vetting_stream_equals_batch_with_late_rows(spark):
+    # Made-up vetting decisions for the test; the second file holds late and earlier-dated rows.
     t1, t2 = dt.datetime(2016, 1, 1), dt.datetime(2017, 1, 1)
     early = spark.createDataFrame(
         [(1, "FALSE POSITIVE", t2), (2, "CONFIRMED", t1), (3, None, t2)],
