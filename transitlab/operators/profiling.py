@@ -250,16 +250,23 @@ def missing_value_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def key_duplicate_report(df: DataFrame, key: str) -> DataFrame:
     """Keys on two or more rows: ``n_rows``, ``n_versions`` (distinct whole rows) and ``conflicting``.
 
-    Whole rows are compared with nulls equal to nulls and NaN to NaN. Distinct
-    rows are found with a partial aggregation on every column, then counted per
-    key with another partial aggregation, so a key on a third of the table is
-    combined inside each task before any shuffle.
+    Whole rows are compared with nulls equal to nulls and NaN to NaN. Repeated
+    keys are found first from the key column alone; only the rows of those keys
+    (a semi-join, null keys matching null) are then compared whole, so the wide
+    shuffle carries the repeated rows rather than the table. Both groupings are
+    partial aggregations, so a key on a third of the table is combined inside
+    each task before any shuffle.
     """
     names = df.columns
-    versions = df.groupBy(*[col(c).alias(c) for c in names]).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = (
+        df.groupBy(col(key).alias("_key"))
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .filter(F.col("n_rows") >= 2)
+    )
+    rows = df.join(repeated.select("_key"), col(key).eqNullSafe(F.col("_key")), "left_semi")
+    versions = rows.groupBy(*[col(c).alias(c) for c in names]).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(col(key).alias(key))
         .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-        .filter(F.col("n_rows") >= 2)
         .select(key, "n_rows", "n_versions", (F.col("n_versions") > 1).alias("conflicting"))
     )
