@@ -26,3 +26,10 @@ def drop_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Remove the named columns; names the table lacks are ignored."""
     drop = set(columns)
     return select_columns(df, [c for c in df.columns if c not in drop])
+
+
+def preview(df: DataFrame, n: int = 20, order_by: Iterable[str] | None = None) -> DataFrame:
+    """The first ``n`` rows: any ``n`` rows, or the ``n`` smallest by ``order_by`` (a top-n, not a full sort)."""
+    if order_by:
+        df = df.orderBy(*[col(c).asc() for c in order_by])
+    return df.limit(n)

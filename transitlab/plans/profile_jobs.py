@@ -22,7 +22,7 @@ from transitlab.operators.profiling import (
     value_counts,
 )
 from transitlab.operators.projection import select_by_position as project_positions
-from transitlab.operators.projection import select_columns
+from transitlab.operators.projection import preview, select_columns
 from transitlab.plans.catalogue import ARRIVAL_IDS, ARRIVALS, CLEANED, DROPPED_COLUMNS, KEY, LABEL, RAW_CATALOGUE
 from transitlab.plans.cleaning import filtered_catalogue
 from transitlab.sources.parquet import read_table
@@ -162,7 +162,7 @@ def first_rows_by_rowid(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
     """The ``n`` catalogue rows with the smallest row ids, ascending (a top-n, not a full sort)."""
     df = read_table(spark, data_dir, RAW_CATALOGUE)
     shown = select_columns(df, [KEY, "kepid", "kepoi_name", LABEL, "koi_score"])
-    return shown.orderBy(F.col(KEY).asc()).limit(n)
+    return preview(shown, n, order_by=[KEY])
 
 
 def columns_10_to_19(spark: SparkSession, data_dir: str, start: int = 9, stop: int = 19) -> DataFrame:
