@@ -75,7 +75,7 @@ def fit_grid(
     reg_params: Sequence[float],
     features: str = "scaled",
     label: str = "label",
-    parallelism: int = 4,
+    parallelism: int = 8,
     tol: float = 1e-5,
     max_iter: int = 300,
 ) -> list[LogisticRegressionModel]:

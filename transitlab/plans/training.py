@@ -151,7 +151,7 @@ def first_best(values: Sequence[float | None]) -> int:
     return best
 
 
-def tune(data: PreparedData, scaled: DataFrame, reg_params: Sequence[float] | None = None, parallelism: int = 4) -> Tuning:
+def tune(data: PreparedData, scaled: DataFrame, reg_params: Sequence[float] | None = None, parallelism: int = 8) -> Tuning:
     """Fit every penalty on the fit rows and pick the best by validation area."""
     grid = penalty_grid(reg_params)
     models = fit_grid(scaled.filter(data.is_fit()), grid, parallelism=parallelism)
@@ -232,7 +232,7 @@ def train(
     scale_on: str = "all",
     model_path: str | None = None,
     replace: bool = False,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> TrainingRun:
     """The whole training job (steps 1 to 6); saves the model when ``model_path`` is given."""
     data = prepare(df, key, label_col, positive)
