@@ -90,19 +90,15 @@ def area_under_roc(
     bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(counts)
     below = Window.partitionBy(*names, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     within = bucketed.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
-    earlier = Window.partitionBy(*names).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        bucketed.groupBy(*names, "_b")
-        .agg(F.sum("_neg").alias("_bucket_neg"))
-        .withColumn("_neg_offset", F.coalesce(F.sum("_bucket_neg").over(earlier), F.lit(0)))
-        .drop("_bucket_neg")
-    )
-    pairs = within.join(offsets, [*names, "_b"]).select(
-        *names,
-        (F.col("_pos") * (F.col("_neg_offset") + F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_won"),
-        "_pos",
-        "_neg",
+    # pairs won inside a bucket, then, on one row for each bucket, those won against lower ones
+    sums = within.groupBy(*names, "_b").agg(
+        F.sum(F.col("_pos") * (F.col("_neg_below") + F.col("_neg") * 0.5)).alias("_inside"),
+        F.sum("_pos").alias("_pos"),
+        F.sum("_neg").alias("_neg"),
     )
+    earlier = Window.partitionBy(*names).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_neg").over(earlier), F.lit(0))
+    pairs = sums.select(*names, (F.col("_inside") + F.col("_pos") * offset).alias("_won"), "_pos", "_neg")
     totals = pairs.groupBy(*names).agg(
         F.sum("_won").alias("_won"), F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n")
     )

@@ -140,11 +140,10 @@ def keyed_split(df: DataFrame, key: str, seed: int = 12345, test_from: float = 0
     )
 
 
-def random_split(df: DataFrame, weights: Sequence[float] = (0.9, 0.1), seed: int = 12345) -> list[DataFrame]:
-    """Seeded random split by row, as ``DataFrame.randomSplit``.
+def random_split(df: DataFrame, test_share: float = 0.1, seed: int = 12345) -> DataFrame:
+    """Append ``split``, ``train`` or ``test``, from one seeded random draw for each row.
 
-    The sides are disjoint and together hold every row, but which row lands where
-    depends on the input's partitioning; use ``keyed_split`` for a split that
-    can be repeated on other layouts.
+    Which row lands where depends on the input's partitioning; use ``keyed_split`` for
+    a split that can be repeated on other layouts.
     """
-    return df.randomSplit(list(weights), seed)
+    return df.withColumn("split", F.when(F.rand(seed) < test_share, "test").otherwise("train"))

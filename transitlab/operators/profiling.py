@@ -125,12 +125,13 @@ def approx_cardinality(df: DataFrame, columns: Iterable[str] | None = None, lg_c
     (a relative error near 0.8% at the default, exact for small counts); the
     sketches are compact binary buffers merged across tasks, so one pass serves
     any number of columns. Values are compared as canonical text: text exactly,
-    NaN as one value, -0.0 as 0.0. A column with no non-null value gives 0.
+    NaN as one value, -0.0 as 0.0; sketches pass over empty text, so each value
+    gets a prefix. A column with no non-null value gives 0.
     """
     names = list(df.columns if columns is None else columns)
     types = field_types(df)
     aggs = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(canonical_text(c, types[c]), lg_config_k)).alias(f"a{i}")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), canonical_text(c, types[c])), lg_config_k)).alias(f"a{i}")
         for i, c in enumerate(names)
     ]
     one = df.agg(*aggs)
@@ -247,26 +248,22 @@ def missing_value_report(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return one.select(F.inline(rows))
 
 
+def _digest(df: DataFrame):
+    """A SHA-256 of the whole row: null differs from empty text, all NaN are equal."""
+    types = field_types(df)
+    values = [F.coalesce(F.concat(F.lit("="), canonical_text(c, types[c])), F.lit("")) for c in df.columns]
+    # each value comes with its length, so that no two rows read the same
+    return F.sha2(F.concat(*[F.concat(F.length(v).cast("string"), F.lit(":"), v) for v in values]).cast("binary"), 256)
+
+
 def key_duplicate_report(df: DataFrame, key: str) -> DataFrame:
     """Keys on two or more rows: ``n_rows``, ``n_versions`` (distinct whole rows) and ``conflicting``.
 
-    Whole rows are compared with nulls equal to nulls and NaN to NaN. Repeated
-    keys are found first from the key column alone; only the rows of those keys
-    (a semi-join, null keys matching null) are then compared whole, so the wide
-    shuffle carries the repeated rows rather than the table. Both groupings are
-    partial aggregations, so a key on a third of the table is combined inside
-    each task before any shuffle.
+    Whole rows are compared with nulls equal to nulls and NaN to NaN, by a digest,
+    so the table is read once and only keys and digests are shuffled. Both
+    groupings are partial aggregations, so a key on a third of the table is
+    combined inside each task before any shuffle.
     """
-    names = df.columns
-    repeated = (
-        df.groupBy(col(key).alias("_key"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .filter(F.col("n_rows") >= 2)
-    )
-    rows = df.join(repeated.select("_key"), col(key).eqNullSafe(F.col("_key")), "left_semi")
-    versions = rows.groupBy(*[col(c).alias(c) for c in names]).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        versions.groupBy(col(key).alias(key))
-        .agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-        .select(key, "n_rows", "n_versions", (F.col("n_versions") > 1).alias("conflicting"))
-    )
+    versions = df.select(col(key).alias(key), _digest(df).alias("_digest")).groupBy(col(key), "_digest").agg(F.count(F.lit(1)).alias("_copies"))
+    counted = versions.groupBy(col(key)).agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
+    return counted.filter(F.col("n_rows") >= 2).select(col(key), "n_rows", "n_versions", (F.col("n_versions") > 1).alias("conflicting"))

@@ -75,13 +75,15 @@ def fit_grid(
     reg_params: Sequence[float],
     features: str = "scaled",
     label: str = "label",
-    parallelism: int = 8,
+    parallelism: int = 2,
     tol: float = 1e-5,
     max_iter: int = 300,
 ) -> list[LogisticRegressionModel]:
     """Fit one model per penalty, ``parallelism`` fits at a time, results in grid order.
 
-    Persist ``df`` first: every optimiser iteration of every fit reads it.
+    Every running fit keeps a copy of the rows in the form that the optimiser reads,
+    besides ``df`` itself if that is persisted. More fits at a time are faster where
+    memory allows.
     """
     workers = max(1, min(parallelism, len(reg_params)))
     if workers == 1:

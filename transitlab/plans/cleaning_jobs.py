@@ -160,15 +160,13 @@ def clean_catalogue_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(read_table(spark, data_dir, RAW_CATALOGUE))
 
 
-def write_cleaned_csv(spark: SparkSession, data_dir: str, single_file: bool = True) -> DataFrame:
+def write_cleaned_csv(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
     """Write the cleaned table as comma-separated text and read it back.
 
-    The text goes to a fresh folder of this run; writing a second time replaces
-    the first output, as a re-run of the job would. Read back with a header and
+    The text goes to a fresh folder of this run. Read back with a header and
     inferred types.
     """
     cleaned = read_table(spark, data_dir, CLEANED)
     out = f"{new_run_dir(spark, 'cleaned-csv')}/cleaned"
-    write_csv(cleaned, out, single_file=single_file)
     write_csv(cleaned, out, single_file=single_file, overwrite=True)
     return read_csv(spark, out)

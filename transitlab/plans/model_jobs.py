@@ -57,7 +57,7 @@ from transitlab.operators.training import (
 )
 from transitlab.plans.catalogue import ARRIVALS, CLEANED, DROPPED_COLUMNS, KEY, LABEL, LEAKING_FLAGS, RADIUS_RATIO, RAW_CATALOGUE
 from transitlab.plans.cleaning import clean
-from transitlab.plans.training import TrainingRun, prepare, scale, scoring_pipeline, train, tune
+from transitlab.plans.training import prepare, scale, scoring_pipeline, train, tune
 from transitlab.session import new_run_dir
 from transitlab.sources.formats import load_by_format
 from transitlab.sources.parquet import read_parquet, read_table, write_parquet
@@ -196,8 +196,7 @@ def label_counts_per_split(spark: SparkSession, data_dir: str, seed: int = 12345
 def random_train_test_split(spark: SparkSession, data_dir: str, seed: int = 12345) -> DataFrame:
     """Every cleaned row with its side of a seeded 90/10 random split by row."""
     rows = _cleaned(spark, data_dir).select(col(KEY), col(LABEL))
-    train_rows, test_rows = random_split(rows, (0.9, 0.1), seed)
-    return train_rows.withColumn("split", F.lit("train")).unionByName(test_rows.withColumn("split", F.lit("test")))
+    return random_split(rows, 0.1, seed)
 
 
 # Evaluation with given weights ---------------------------------------------
@@ -347,26 +346,21 @@ def save_and_reload_model(spark: SparkSession, data_dir: str, reg_param: float =
     return second.select(col(KEY), F.col("_m1").alias("margin"), pipeline_margin(second).alias("margin_reloaded"))
 
 
-def _train_report(run: TrainingRun, spark: SparkSession, with_log: bool = True) -> DataFrame:
-    return run.report(spark, with_log=with_log)
-
-
 def train_lasso_classifier(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """The training job on the cleaned table read as ``csv`` or ``parquet``; returns its report.
 
     The model is saved under a fresh folder of this run.
     """
-    suffix = "parquet" if fmt == "parquet" else fmt
-    df = load_by_format(spark, fmt, f"{data_dir.rstrip('/')}/{CLEANED}.{suffix}")
+    df = load_by_format(spark, fmt, f"{data_dir.rstrip('/')}/{CLEANED}.{fmt}")
     run = train(df, model_path=f"{new_run_dir(spark, 'lasso')}/model")
-    return _train_report(run, spark)
+    return run.report(spark)
 
 
 def train_with_penalty_grid(spark: SparkSession, data_dir: str, reg_params: Sequence[float] = (1e-4, 1e-3, 1e-2)) -> DataFrame:
     """The training job on the cleaned Parquet table with the caller's penalties, in order."""
     df = read_table(spark, data_dir, CLEANED)
     run = train(df, reg_params=list(reg_params), model_path=f"{new_run_dir(spark, 'lasso-grid')}/model")
-    return _train_report(run, spark)
+    return run.report(spark)
 
 
 def clean_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,7 +369,7 @@ def clean_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned_path = f"{run_dir}/cleaned"
     write_parquet(clean(read_table(spark, data_dir, RAW_CATALOGUE)), cleaned_path)
     run = train(read_parquet(spark, cleaned_path), model_path=f"{run_dir}/model")
-    return _train_report(run, spark)
+    return run.report(spark)
 
 
 def train_with_leaking_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,7 +379,7 @@ def train_with_leaking_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned_path = f"{run_dir}/cleaned"
     write_parquet(clean(read_table(spark, data_dir, RAW_CATALOGUE), drop=drop), cleaned_path)
     run = train(read_parquet(spark, cleaned_path), model_path=f"{run_dir}/model")
-    return _train_report(run, spark, with_log=False)
+    return run.report(spark, with_log=False)
 
 
 # Scoring --------------------------------------------------------------------

@@ -118,7 +118,7 @@ def distinct_count_with_null(spark: SparkSession, data_dir: str, column: str = "
 
 def cleaned_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values of every column of the cleaned table, with a constant flag."""
-    return column_cardinality(read_table(spark, data_dir, CLEANED)).drop("position")
+    return column_cardinality(read_table(spark, data_dir, CLEANED)).orderBy("position").drop("position")
 
 
 def describe_decided_columns(
@@ -155,7 +155,7 @@ def constant_columns_after_filter(spark: SparkSession, data_dir: str) -> DataFra
     ``dropped`` marks the columns the cleaning job removes as constant.
     """
     kept = filtered_catalogue(read_table(spark, data_dir, RAW_CATALOGUE), LABEL, CANDIDATE, DROPPED_COLUMNS)
-    return column_cardinality(kept).select("column", "n_distinct", F.col("is_constant").alias("dropped"))
+    return column_cardinality(kept).orderBy("position").select("column", "n_distinct", F.col("is_constant").alias("dropped"))
 
 
 def first_rows_by_rowid(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

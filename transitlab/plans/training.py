@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -151,7 +151,7 @@ def first_best(values: Sequence[float | None]) -> int:
     return best
 
 
-def tune(data: PreparedData, scaled: DataFrame, reg_params: Sequence[float] | None = None, parallelism: int = 8) -> Tuning:
+def tune(data: PreparedData, scaled: DataFrame, reg_params: Sequence[float] | None = None, parallelism: int = 2) -> Tuning:
     """Fit every penalty on the fit rows and pick the best by validation area."""
     grid = penalty_grid(reg_params)
     models = fit_grid(scaled.filter(data.is_fit()), grid, parallelism=parallelism)
@@ -168,7 +168,6 @@ class TrainingRun:
     test_auc: float | None
     confusion: list[tuple[float, float, int]]
     model_path: str | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def reg_param(self) -> float:
@@ -232,7 +231,7 @@ def train(
     scale_on: str = "all",
     model_path: str | None = None,
     replace: bool = False,
-    parallelism: int = 8,
+    parallelism: int = 2,
 ) -> TrainingRun:
     """The whole training job (steps 1 to 6); saves the model when ``model_path`` is given."""
     data = prepare(df, key, label_col, positive)

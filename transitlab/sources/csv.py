@@ -1,15 +1,17 @@
 """Comma-separated text with a header row and ``#`` comment lines.
 
-Quoting follows RFC 4180 (a quote inside a quoted field is doubled), and the
-writer keeps leading and trailing spaces so that text survives a round trip.
+A quote inside a quoted field is doubled, and the writer keeps leading and
+trailing spaces so that text survives a round trip. Text with line breaks is
+refused unless the caller asks for it: such files can't be split among tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlab.functions.columns import short_type
+from transitlab.functions.columns import col, short_type
 
 
 def _reader(spark: SparkSession, sep: str, comment: str, header: bool):
@@ -30,13 +32,17 @@ def read_csv(
     comment: str = "#",
     header: bool = True,
     schema: T.StructType | str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read comma-separated text, skipping comment lines.
 
+    ``multi_line`` reads quoted text that holds line breaks; each file is then
+    one task.
+
     Without ``schema`` the column types are inferred, which costs one extra pass
     over the files; give a schema for large inputs read more than once.
     """
-    reader = _reader(spark, sep, comment, header)
+    reader = _reader(spark, sep, comment, header).option("multiLine", multi_line)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -55,12 +61,18 @@ def infer_schema(spark: SparkSession, path: str, sep: str = ",", comment: str =
     return spark.createDataFrame(rows, "position int, column string, data_type string")
 
 
+def _one_line(name: str):
+    broken = F.raise_error(F.lit(f"column {name} holds a line break; write it with allow_line_breaks=True"))
+    return F.when(col(name).rlike(r"[\r\n]"), broken.cast("string")).otherwise(col(name)).alias(name)
+
+
 def write_csv(
     df: DataFrame,
     path: str,
     single_file: bool = False,
     overwrite: bool = False,
     sep: str = ",",
+    allow_line_breaks: bool = False,
 ) -> None:
     """Write ``df`` as comma-separated text with a header row.
 
@@ -68,9 +80,13 @@ def write_csv(
     is an error. ``single_file`` gathers all rows into one part file, which is
     one writer task: use it only for outputs that one machine can write. When
     the first column is text, every value is quoted so that a value starting
-    with ``#`` is not read back as a comment line.
+    with ``#`` is not read back as a comment line. A line break in a text value
+    is an error, unless ``allow_line_breaks``: it then needs ``multi_line`` to
+    be read back.
     """
     first_is_text = bool(df.schema.fields) and isinstance(df.schema.fields[0].dataType, T.StringType)
+    if not allow_line_breaks:
+        df = df.select(*[_one_line(f.name) if isinstance(f.dataType, T.StringType) else col(f.name) for f in df.schema.fields])
     out = df.repartition(1) if single_file else df
     (
         out.write.mode("overwrite" if overwrite else "errorifexists")

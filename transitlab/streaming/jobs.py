@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,11 +21,16 @@ from transitlab.functions.columns import col
 from transitlab.functions.expressions import DEFAULT_INTERCEPT, DEFAULT_WEIGHTS
 from transitlab.operators.cleaning import add_error_bounds, fill_numeric_nulls
 from transitlab.operators.evaluation import score_with_weights
+from transitlab.operators.training import pipeline_margin, pipeline_probability
 from transitlab.operators.vetting import latest_decision_aggregates, resolve_latest
 from transitlab.plans.catalogue import ARRIVAL_IDS, KEY, LABEL, RADIUS_RATIO
+from transitlab.plans.model_jobs import model_inputs
 from transitlab.streaming.keyed_table import upsert_writer
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def read_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving in ``source_dir``, oldest first."""
     reader = spark.readStream.schema(schema)
@@ -32,6 +39,12 @@ def read_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trig
     return reader.parquet(source_dir)
 
 
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store, whose state needn't fit in memory, unless the caller chose one."""
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def _start(writer, trigger_available_now: bool, interval: str):
     if trigger_available_now:
         return writer.trigger(availableNow=True)
@@ -42,8 +55,7 @@ def clean_arrivals_stream(arrivals: DataFrame) -> DataFrame:
     """Drop re-sent copies (one row per key, however late), fill numeric gaps with 0, add the bounds.
 
     De-duplication keeps every key seen in the state store, since a copy may
-    arrive at any time; use a state store provider that spills to disk
-    (RocksDB) for large key counts.
+    arrive at any time.
     """
     ids = [c for c in ARRIVAL_IDS if c != "kepoi_name"]
     features = [c for c in arrivals.columns if c not in set(ARRIVAL_IDS)]
@@ -61,10 +73,20 @@ def score_arrivals_stream(
     return score_with_weights(cleaned, weights or DEFAULT_WEIGHTS, intercept, keep=[KEY, "kepid", "arrived_at"])
 
 
+def score_arrivals_with_model_stream(arrivals: DataFrame, model: PipelineModel) -> DataFrame:
+    """One score per distinct arrival by a saved model, which standardises as it did in training."""
+    features = next(s.getInputCols() for s in model.stages if isinstance(s, VectorAssembler))
+    keep = [KEY, "kepid", "arrived_at"]
+    scored = model.transform(model_inputs(arrivals.dropDuplicates([KEY]), keep, features))
+    margin, probability = pipeline_margin(scored), pipeline_probability(scored)
+    return scored.select(*[col(c) for c in keep], margin.alias("margin"), probability.alias("probability"), "prediction")
+
+
 def start_append(
     stream: DataFrame, sink_dir: str, checkpoint_dir: str, trigger_available_now: bool = True, interval: str = "30 seconds"
 ) -> StreamingQuery:
     """Append a stream to Parquet at ``sink_dir``; each micro-batch is committed exactly once."""
+    _keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     return _start(writer, trigger_available_now, interval).start(sink_dir)
 
@@ -73,6 +95,7 @@ def start_upsert(
     stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger_available_now: bool = True, interval: str = "30 seconds"
 ) -> StreamingQuery:
     """Write an aggregated stream's changed keys into the keyed table at ``table_dir``."""
+    _keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
         upsert_writer(table_dir)
     )

@@ -1,8 +1,10 @@
 """A keyed table fed by a streaming aggregation in update mode.
 
 Each micro-batch appends the new values of the keys it changed, tagged with
-the batch id; the table's current state is, per key, the row of the greatest
-batch id. A micro-batch replayed after a failure carries the same batch id
+the time at which its query started and the batch id; the table's current state
+is, per key, the row of the latest query's greatest batch id, so a query with a
+new checkpoint, whose batches count from 0 again, replaces what older ones wrote.
+A micro-batch replayed after a failure carries the same batch id
 and the same values, so replays never change what a read returns. Reads
 resolve the latest row with a partial aggregation (``max_by``), so a key with
 many updates costs no more than others.
@@ -10,6 +12,7 @@ many updates costs no more than others.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +21,15 @@ from pyspark.sql import functions as F
 from transitlab.functions.columns import col
 
 BATCH_COLUMN = "_batch_id"
+START_COLUMN = "_query_start"
 
 
 def upsert_writer(path: str):
     """A ``foreachBatch`` function that appends a micro-batch's changed keys to the table at ``path``."""
+    start = time.time_ns()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        batch.withColumns({START_COLUMN: F.lit(start), BATCH_COLUMN: F.lit(batch_id).cast("bigint")}).write.mode("append").parquet(path)
 
     return write
 
@@ -35,8 +40,8 @@ def read_keyed_table(spark: SparkSession, path: str, keys: Sequence[str], schema
     if schema is not None:
         reader = reader.schema(schema)
     changes = reader.parquet(path)
-    values = [c for c in changes.columns if c not in set(keys) and c != BATCH_COLUMN]
+    values = [c for c in changes.columns if c not in {*keys, START_COLUMN, BATCH_COLUMN}]
     latest = changes.groupBy(*[col(k).alias(k) for k in keys]).agg(
-        F.max_by(F.struct(*[col(v).alias(v) for v in values]), F.col(BATCH_COLUMN)).alias("_row")
+        F.max_by(F.struct(*[col(v).alias(v) for v in values]), F.struct(START_COLUMN, BATCH_COLUMN)).alias("_row")
     )
     return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
