@@ -5,7 +5,7 @@ compared with the items' through a multi-index: the 64 bits are cut into one mor
 radius, so every fingerprint within the radius agrees with the item's in a whole block. Candidates
 are then compared exactly, by the shingles' shared weight.
 
-Similar texts share shingles, so windows without any shingle of a benchmark are passed over.
+Similar texts share shingles, so only windows with a shingle of some item of their length are made.
 """
 
 from __future__ import annotations
@@ -68,8 +68,10 @@ class BenchmarkIndex:
                 self.ids.append(item)
                 self.weights.append(Counter(hashes.tolist()))
                 prints.append(self.simhash(_ones(hashes), np.zeros(1, int), len(hashes))[0])
-                known.append(hashes)
-        self.known = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
+                own = np.unique(hashes)
+                known.append(np.stack([own, np.full(len(own), len(hashes), np.uint64)]))
+        # every shingle with the lengths of the items that have it
+        self.known, self.lengths = np.unique(np.concatenate(known, axis=1), axis=1) if known else np.zeros((2, 0), np.uint64)
         self.marks = np.zeros(2**20, bool)  # a first look, for speed
         self.marks[self.known >> np.uint64(44)] = True
         self.prints = np.array(prints, np.uint64)
@@ -100,10 +102,11 @@ class BenchmarkIndex:
         """(item, first shingle, shingles, distance, similarity) of the best window of each item that is found."""
         hashes = shingles(text, self.size)
         shared = np.flatnonzero(self.marks[hashes >> np.uint64(44)])
-        shared = shared[np.isin(hashes[shared], self.known)]
-        if not len(shared):
-            return
-        for length, items in self.by_length.items():
+        first, last = (np.searchsorted(self.known, hashes[shared], side) for side in ("left", "right"))
+        lengths = {int(n) for a, b in zip(first, last) for n in self.lengths[a:b]}
+        shared = shared[last > first]
+        for length in sorted(lengths):
+            items = self.by_length[length]
             span = min(length, len(hashes))
             if span < self.least * length:
                 continue
