@@ -16,7 +16,7 @@ from transitlab.streaming.jobs import (
     start_upsert,
     vetting_disposition_counts_stream,
 )
-from transitlab.streaming.keyed_table import read_keyed_table
+from transitlab.streaming.keyed_table import current_changes, read_keyed_table, upsert_writer
 
 ARRIVAL_SCHEMA = (
     "rowid bigint, kepid bigint, kepoi_name string, observed_at timestamp, arrived_at timestamp, "
@@ -39,7 +39,7 @@ def _arrivals(spark):
     return spark.createDataFrame(rows, ARRIVAL_SCHEMA)
 
 
-def _two_runs(spark, first, second, build, sink_kind):
+def _two_runs(spark, first, second, build, keys=None):
     run = new_run_dir(spark, "test-stream")
     source, sink, checkpoint = f"{run}/source", f"{run}/sink", f"{run}/checkpoint"
     first.write.parquet(source)
@@ -47,8 +47,8 @@ def _two_runs(spark, first, second, build, sink_kind):
         if step == 1:
             second.write.mode("append").parquet(source)
         stream = build(read_stream(spark, source, first.schema, max_files_per_trigger=1))
-        start = start_append if sink_kind == "append" else start_upsert
-        start(stream, sink, checkpoint).awaitTermination()
+        query = start_upsert(stream, sink, checkpoint, keys, snapshot_every=2) if keys else start_append(stream, sink, checkpoint)
+        query.awaitTermination()
     return sink
 
 
@@ -65,7 +65,7 @@ def _split(df):
 def test_clean_arrivals_survives_a_restart(spark):
     arrivals = _arrivals(spark)
     first, second = _split(arrivals)
-    sink = _two_runs(spark, first, second, clean_arrivals_stream, "append")
+    sink = _two_runs(spark, first, second, clean_arrivals_stream)
     got = sorted(spark.read.parquet(sink).collect(), key=lambda r: r.rowid)
     unique = fill_numeric_nulls(arrivals.dropDuplicates(["rowid"]).drop("kepoi_name"))
     want = sorted(add_error_bounds(unique, "koi_ror", "koi_ror_err1", "koi_ror_err2").collect(), key=lambda r: r.rowid)
@@ -75,7 +75,7 @@ def test_clean_arrivals_survives_a_restart(spark):
 
 def test_star_counts_count_copies_once(spark):
     first, second = _split(_arrivals(spark))
-    sink = _two_runs(spark, first, second, star_arrival_counts_stream, "upsert")
+    sink = _two_runs(spark, first, second, star_arrival_counts_stream, ["kepid"])
     got = {r.kepid: r.n_candidates for r in read_keyed_table(spark, sink, ["kepid"]).collect()}
     assert got == {10: 2, 11: 1, 12: 1}
 
@@ -91,11 +91,34 @@ def test_latest_vetting_stream_equals_batch_with_late_rows(spark):
         [(1, "CONFIRMED", t1), (2, "FALSE POSITIVE", t2), (3, "CONFIRMED", t2), (2, "FALSE POSITIVE", t2)],
         early.schema,
     )
-    sink = _two_runs(spark, early, late, latest_vetting_stream, "upsert")
+    sink = _two_runs(spark, early, late, latest_vetting_stream, ["rowid"])
     got = {r.rowid: (r.koi_disposition, r.conflicting) for r in read_keyed_table(spark, sink, ["rowid"]).collect()}
     want = {r.rowid: (r.koi_disposition, r.conflicting) for r in latest_decisions(early.unionByName(late)).collect()}
     assert got == want == {1: ("FALSE POSITIVE", False), 2: ("FALSE POSITIVE", False), 3: (None, True)}
 
-    counts_sink = _two_runs(spark, early, late, vetting_disposition_counts_stream, "upsert")
+    counts_sink = _two_runs(spark, early, late, vetting_disposition_counts_stream, ["koi_disposition"])
     counts = {r.koi_disposition: r["count"] for r in read_keyed_table(spark, counts_sink, ["koi_disposition"]).collect()}
     assert counts == {"FALSE POSITIVE": 3, "CONFIRMED": 3, None: 1}
+
+
+def test_reads_take_the_last_snapshot_and_later_changes(spark):
+    table = f"{new_run_dir(spark, 'snapshots')}/t"
+
+    def rows(*values):
+        return spark.createDataFrame(values, "k int, v string")
+
+    def state():
+        return sorted(map(tuple, read_keyed_table(spark, table, ["k"]).collect()))
+
+    write = upsert_writer(table, ["k"], snapshot_every=3)
+    for batch in range(8):
+        write(rows((1, f"a{batch}"), (10 + batch, "once")), batch)
+    once = [(10 + batch, "once") for batch in range(8)]
+    assert state() == [(1, "a7"), *once]
+    # the snapshot after batch 5 has 7 keys, and batches 6 and 7 changed 2 each
+    assert current_changes(spark, table).count() == 11
+
+    write(rows((1, "a7"), (17, "once")), 7)  # replayed
+    assert state() == [(1, "a7"), *once]
+    upsert_writer(table, ["k"], snapshot_every=3)(rows((1, "new")), 0)  # a new checkpoint counts from 0
+    assert state() == [(1, "new"), *once]

@@ -9,7 +9,7 @@ runs continuously, polling every ``interval``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -92,12 +92,18 @@ def start_append(
 
 
 def start_upsert(
-    stream: DataFrame, table_dir: str, checkpoint_dir: str, trigger_available_now: bool = True, interval: str = "30 seconds"
+    stream: DataFrame,
+    table_dir: str,
+    checkpoint_dir: str,
+    keys: Sequence[str],
+    trigger_available_now: bool = True,
+    interval: str = "30 seconds",
+    snapshot_every: int = 100,
 ) -> StreamingQuery:
-    """Write an aggregated stream's changed keys into the keyed table at ``table_dir``."""
+    """Write an aggregated stream's changed keys into the table at ``table_dir``, with a snapshot every so many batches."""
     _keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        upsert_writer(table_dir)
+        upsert_writer(table_dir, keys, snapshot_every)
     )
     return _start(writer, trigger_available_now, interval).start()
 

@@ -1,47 +1,75 @@
 """A keyed table fed by a streaming aggregation in update mode.
 
-Each micro-batch appends the new values of the keys it changed, tagged with
-the time at which its query started and the batch id; the table's current state
-is, per key, the row of the latest query's greatest batch id, so a query with a
-new checkpoint, whose batches count from 0 again, replaces what older ones wrote.
-A micro-batch replayed after a failure carries the same batch id
-and the same values, so replays never change what a read returns. Reads
-resolve the latest row with a partial aggregation (``max_by``), so a key with
-many updates costs no more than others.
+Each micro-batch appends the new values of the keys it changed, in a partition of its own named
+by the time at which its query started and the batch id. The table's current state is, per key,
+the row of the latest query's greatest batch id, so a query with a new checkpoint, whose batches
+count from 0 again, replaces what older ones wrote. A micro-batch replayed after a failure carries
+the same batch id and the same values, so replays never change what a read returns.
+
+Every so many batches the current state is written as a snapshot, and a mark says that it is
+complete. Reads take the last complete snapshot and later changes only, however long the stream
+has run. Nothing is deleted; older partitions may be removed once no reader needs them.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlab.functions.columns import col
 
-BATCH_COLUMN = "_batch_id"
+KIND_COLUMN = "_kind"
 START_COLUMN = "_query_start"
+BATCH_COLUMN = "_batch_id"
+VERSION = (START_COLUMN, BATCH_COLUMN)
+
+CHANGE, SNAPSHOT, COMPLETE = "change", "snapshot", "complete"
 
 
-def upsert_writer(path: str):
-    """A ``foreachBatch`` function that appends a micro-batch's changed keys to the table at ``path``."""
+def upsert_writer(path: str, keys: Sequence[str] = (), snapshot_every: int = 100) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends a micro-batch's changed keys to the table at ``path``.
+
+    With ``keys``, every ``snapshot_every``-th batch also writes a snapshot of the table.
+    """
     start = time.time_ns()
 
+    def append(rows: DataFrame, kind: str, batch_id: int) -> None:
+        tagged = rows.withColumns({KIND_COLUMN: F.lit(kind), START_COLUMN: F.lit(start), BATCH_COLUMN: F.lit(batch_id).cast("bigint")})
+        tagged.write.mode("append").partitionBy(KIND_COLUMN, *VERSION).parquet(path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumns({START_COLUMN: F.lit(start), BATCH_COLUMN: F.lit(batch_id).cast("bigint")}).write.mode("append").parquet(path)
+        append(batch, CHANGE, batch_id)
+        if keys and batch_id % snapshot_every == snapshot_every - 1:
+            spark = batch.sparkSession
+            append(read_keyed_table(spark, path, keys, batch.schema), SNAPSHOT, batch_id)
+            mark = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema])
+            append(mark, COMPLETE, batch_id)
 
     return write
 
 
+def current_changes(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The last complete snapshot of a keyed table and the changes since."""
+    rows = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    version = F.struct(*[F.col(c).cast("bigint").alias(c) for c in VERSION])
+    last = rows.filter(F.col(KIND_COLUMN) == COMPLETE).agg(F.max(version).alias("v")).first()["v"]
+    if last is None:
+        return rows.filter(F.col(KIND_COLUMN) == CHANGE)
+    start, batch = (F.lit(last[c]) for c in VERSION)
+    same_query = F.col(START_COLUMN) == start
+    later = (F.col(START_COLUMN) > start) | (same_query & (F.col(BATCH_COLUMN) > batch))
+    snapshot = (F.col(KIND_COLUMN) == SNAPSHOT) & same_query & (F.col(BATCH_COLUMN) == batch)
+    return rows.filter(snapshot | ((F.col(KIND_COLUMN) == CHANGE) & later))
+
+
 def read_keyed_table(spark: SparkSession, path: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """The current row of every key of a keyed table."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    changes = reader.parquet(path)
-    values = [c for c in changes.columns if c not in {*keys, START_COLUMN, BATCH_COLUMN}]
+    """The current row of every key of a keyed table; ``schema`` is that of its keys and values."""
+    changes = current_changes(spark, path, schema)
+    values = [c for c in changes.columns if c not in {*keys, KIND_COLUMN, *VERSION}]
     latest = changes.groupBy(*[col(k).alias(k) for k in keys]).agg(
-        F.max_by(F.struct(*[col(v).alias(v) for v in values]), F.struct(START_COLUMN, BATCH_COLUMN)).alias("_row")
+        F.max_by(F.struct(*[col(v).alias(v) for v in values]), F.struct(*VERSION)).alias("_row")
     )
-    return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
+    return latest.select(*[col(k) for k in keys], *[F.col("_row")[v].alias(v) for v in values])
