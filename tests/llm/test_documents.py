@@ -141,6 +141,14 @@ def test_mixture_keeps_every_document_and_the_weights(make):
         mixing.mix_sources(docs, {"large": 1})
 
 
+def test_few_documents_are_not_repeated_without_end(make):
+    docs = make([(i, "word " * 20, "large") for i in range(2000)] + [(-1, "word", "tiny")])
+    options = {"weights": {"large": 1, "tiny": 1}, "block_bytes": 500}
+    uses = Counter(r.doc_id for r in mixing.mix_sources(docs, **options).collect())
+    assert uses.pop(-1) == 16 and set(uses.values()) == {1} and len(uses) == 2000
+    assert Counter(r.doc_id for r in mixing.mix_sources(docs, **options, most_epochs=1).collect())[-1] == 1
+
+
 # decontamination
 
 

@@ -7,7 +7,8 @@ first. All deadlines are met, so at any point each source has had its weight's s
 slots to within one block.
 
 A source that is used up before the others starts over, so the mixture holds every document at
-least once and keeps to the weights up to its end.
+least once and keeps to the weights up to its end. Only a source that would be repeated too often
+ends early, and its slots stay empty: a handful of documents can't fill a share of a large corpus.
 
 Weights are rounded to whole slots of a cycle, after which the schedule repeats. Only one cycle
 is computed, whatever the size of the corpus; a document's slot follows from its block.
@@ -86,12 +87,14 @@ def mix_sources(
     block_bytes: int = 2**16,
     cycle: int = 1000,
     seed: int = 0,
+    most_epochs: int = 16,
 ) -> DataFrame:
     """``docs`` in mixed order, with the target share of every source at any point.
 
     Without ``weights``, they are the sources' sizes to the power ``exponent``. Sources without a
     given weight are an error, as are more sources than a ``cycle`` has slots; a null source is
     one of its own. A seeded hash of the id assigns documents to blocks of about ``block_bytes``.
+    No document is used more than ``most_epochs`` times.
 
     Adds ``epoch`` (0 for a document's first use), ``block``, ``release``, ``deadline`` and
     ``slot``, and replaces input columns of these names. The rows are sorted by slot. Repeated
@@ -123,7 +126,8 @@ def mix_sources(
     own = F.pmod(F.xxhash64(F.col(quoted(id_col)), F.lit(seed)), F.col("_blocks"))
     # the last use of a block lies within the whole cycles that the mixture spans
     uses = F.floor((F.lit(-(-length // cycle)) * F.col("_share") - 1 - F.col("_own")) / F.col("_blocks")).cast("int")
-    used = numbered.withColumn("_own", own).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.greatest(uses, F.lit(0)))))
+    last = F.least(F.greatest(uses, F.lit(0)), F.lit(most_epochs - 1))
+    used = numbered.withColumn("_own", own).withColumn("epoch", F.explode(F.sequence(F.lit(0), last)))
     used = used.withColumn("block", F.col("_own") + F.col("epoch") * F.col("_blocks"))
     turn = F.element_at(F.element_at(_nested(turns), F.col("_source") + 1), (F.col("block") % F.col("_share") + 1).cast("int"))
     placed = used.withColumns(
