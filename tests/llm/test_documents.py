@@ -195,14 +195,23 @@ def test_measures_equal_brute_force(make):
         assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", text))
 
 
-def test_binomial_tail_is_exact(spark):
+def test_binomial_tail_is_exact():
     from math import comb
 
-    from pyspark.sql import functions as F
+    for x, n in [(0, 10), (2, 50), (5, 400), (0, 1)]:
+        expected = sum(comb(n, k) * 0.02**k * 0.98 ** (n - k) for k in range(x + 1))
+        assert quality_rules.binomial_tail(x, n, 0.02) == pytest.approx(expected, rel=1e-9)
 
-    cases = spark.createDataFrame([(0, 10), (2, 50), (5, 400), (0, 1)], "x bigint, n bigint")
-    for r in cases.withColumn("p", quality_rules.binomial_tail(F.col("x"), F.col("n"), 0.02)).collect():
-        assert r.p == pytest.approx(sum(comb(r.n, k) * 0.02**k * 0.98 ** (r.n - k) for k in range(r.x + 1)), rel=1e-9)
+
+def test_a_few_hundred_labels_justify_cutoffs(spark, make):
+    rows, labels = [], []
+    for k, lang in enumerate(("en", "de", "fr", "es")):
+        for i in range(250):
+            bad = i >= 220
+            rows.append((1000 * k + i, " ".join(w + "$$$" * bad for w in words(1000 * k + i, 60)), None, lang))
+            labels.append((1000 * k + i, int(not bad)))
+    verdicts = quality_rules.quality_verdicts(make(rows), spark.createDataFrame(labels, "doc_id bigint, quality int"))
+    assert {r.id: int(r.kept) for r in verdicts.collect()} == dict(labels)
 
 
 def test_cutoffs_spare_good_documents(spark, make):

@@ -1,17 +1,21 @@
 """Quality rules whose cutoffs carry a guarantee.
 
 A rule rejects documents in which a measure (share of symbols, repeated words, ...) is above a
-cutoff. How many good documents that costs is tested on labelled ones: a cutoff is used only if
-its false rejections in the stratum are so few that a true rate above the limit can be ruled out
-by an exact binomial test. The strictest such cutoff is taken, or none where labels are too few.
-
-All tests together have the stated chance of error (Bonferroni), and the limit is divided among
-the rules, so it holds for a stratum's good documents whichever rules they meet.
+cutoff. Every stratum has one score for all measures: an order in which cutoffs are added, those
+that single out bad documents first. How many good documents that costs is tested on labelled ones,
+one addition after the other: it goes on while a rate of false rejections above the limit can be
+ruled out by an exact binomial test.
+
+The order depends on no document labelled good and the first failure ends it, so each test may use
+the whole chance of error of its stratum, and the limit holds for all rules together. The strata
+share the stated chance of error (Bonferroni).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,22 +92,39 @@ def base_failed() -> Column:
     return (F.col("_measures.n_words") < 50) | (100 * F.col("_measures.n_repeat_words") > 50 * F.col("_measures.n_words"))
 
 
-def binomial_tail(rejected: Column, total: Column, limit: float) -> Column:
-    """P(X <= rejected) for X binomial with ``total`` draws of chance ``limit``, exactly.
+def binomial_tail(rejected: int, total: int, limit: float) -> float:
+    """P(X <= rejected) for X binomial with ``total`` draws of chance ``limit``, exactly."""
+    term = total * math.log1p(-limit)
+    terms = [term]
+    for k in range(1, rejected + 1):
+        term += math.log((total - k + 1) / k * limit / (1 - limit))
+        terms.append(term)
+    most = max(terms)
+    return math.exp(most) * math.fsum(math.exp(t - most) for t in terms)
 
-    The last term is computed by logarithms, the ones before it by their ratios to it.
-    """
-    odds = limit / (1 - limit)
-    chance = F.lit(0.0) + total * F.log(F.lit(1 - limit))
-    steps = F.when(rejected > 0, F.sequence(F.lit(1).cast("bigint"), rejected)).otherwise(F.array().cast("array<bigint>"))
-    last = F.aggregate(steps, chance, lambda a, k: a + F.log((total - k + 1) / k * odds))
-    start = F.struct(F.lit(1.0).alias("sum"), F.lit(1.0).alias("term"))
 
-    def earlier(a: Column, k: Column) -> Column:
-        term = a["term"] * k / ((total - k + 1) * odds)
-        return F.struct((a["sum"] + term).alias("sum"), term.alias("term"))
+def cutoff_order(bad: Mapping[tuple, int], others: Mapping[tuple, int]) -> Iterator[tuple[int, ...]]:
+    """Ever stricter rules; each is the number of cutoffs a document may exceed, by measure.
 
-    return F.exp(last + F.log(F.aggregate(F.reverse(steps), start, earlier, lambda a: a["sum"])))
+    ``bad`` and ``others`` count documents labelled bad and unlabelled ones by the cutoffs they
+    exceed. The next cutoff is the one whose further rejections have the largest share of bad
+    documents; the order ends when none rejects more of them.
+    """
+    bad, others = dict(bad), dict(others)
+    allowed = [len(c) for c in CUTOFFS.values()]
+    while True:
+        steps = []
+        for rule, most in enumerate(allowed):
+            for level in range(most):
+                caught, lost = (sum(n for x, n in cells.items() if x[rule] > level) for cells in (bad, others))
+                if caught:
+                    steps.append((caught / (caught + lost), caught, -lost, level, rule))
+        if not steps:
+            return
+        *_, level, rule = max(steps)
+        allowed[rule] = level
+        bad, others = ({x: n for x, n in cells.items() if x[rule] <= level} for cells in (bad, others))
+        yield tuple(allowed)
 
 
 def fit_cutoffs(
@@ -116,31 +137,37 @@ def fit_cutoffs(
     error: float = 0.05,
     most_strata: int = 1000,
 ) -> dict[tuple[str | None, str], float]:
-    """The strictest safe cutoff for each (stratum, measure), where there is one.
+    """The cutoff for each (stratum, measure), where one is safe.
 
     ``measured`` has ids, strata and ``_measures``; ``labels`` has ids and 1 for good documents.
-    All labelled good documents are used, but for those that the base rules reject anyway. With
+    All labelled documents are used, but for those that the base rules reject anyway. A stratum
+    without documents labelled bad takes those of all others to order its cutoffs. With
     chance 1 - ``error``, no stratum loses over ``most_rejected`` of its good documents.
     """
-    good = labels.where(F.col(quoted(good_col)) == 1).select(F.col(quoted(id_col)).alias("_good_id")).distinct()
-    held = measured.join(good, F.col(quoted(id_col)) == F.col("_good_id")).where(~base_failed())
-    cases = [
-        F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("cutoff"), (value > c).cast("bigint").alias("rejected"))
-        for rule, value in shares().items()
-        for c in CUTOFFS[rule]
-    ]
-    tested = held.select(F.col(quoted(stratum_col)).cast("string").alias("stratum"), F.inline(F.array(*cases)))
-    tested = tested.groupBy("stratum", "rule", "cutoff").agg(F.count("*").alias("total"), F.sum("rejected").alias("rejected"))
-    tested = written(tested, "cutoff-tests")
-    tests = tested.count()
-    if tests > most_strata * len(cases):
+    known = labels.where(F.col(quoted(good_col)).isNotNull()).groupBy(F.col(quoted(id_col)).alias("_known_id"))
+    known = known.agg(F.max((F.col(quoted(good_col)) == 1).cast("int")).alias("_good"))
+    levels = [sum((value > c).cast("int") for c in CUTOFFS[rule]).alias(rule) for rule, value in shares().items()]
+    held = measured.where(~base_failed()).join(known, F.col(quoted(id_col)) == F.col("_known_id"), "left")
+    held = held.select(F.col(quoted(stratum_col)).cast("string").alias("stratum"), F.col("_good").alias("good"), *levels)
+    cells = written(held.groupBy("stratum", "good", *CUTOFFS).agg(F.count("*").alias("n")), "documents-by-cutoffs")
+    if cells.select("stratum").distinct().count() > most_strata:
         raise ValueError(f"there are over {most_strata} strata")
-    limit = most_rejected / len(CUTOFFS)
-    # a rate at or above the limit can't be ruled out, whatever the rest
-    possible = tested.where(F.col("rejected") <= F.col("total") * limit)
-    safe = possible.where(binomial_tail(F.col("rejected"), F.col("total"), limit) <= error / max(1, tests))
-    rows = safe.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff")).collect()
-    return {(r.stratum, r.rule): r.cutoff for r in rows}
+    strata: dict = defaultdict(lambda: {1: {}, 0: {}, None: {}})
+    for stratum, good, *exceeded, n in cells.collect():
+        strata[stratum][good][tuple(exceeded)] = n
+    # with fewer good documents, no rule could pass
+    tested = {s: own for s, own in strata.items() if binomial_tail(0, sum(own[1].values()), most_rejected) <= error}
+    bad: Counter = sum((Counter(own[0]) for own in strata.values()), Counter())
+    cutoffs = {}
+    for stratum, own in tested.items():
+        total = sum(own[1].values())
+        for allowed in cutoff_order(own[0] or bad, own[None]):
+            rejected = sum(n for x, n in own[1].items() if any(a > b for a, b in zip(x, allowed)))
+            # a rate at or above the limit can't be ruled out, whatever the rest
+            if rejected > total * most_rejected or binomial_tail(rejected, total, most_rejected) > error / len(tested):
+                break
+            cutoffs |= {(stratum, rule): CUTOFFS[rule][n] for rule, n in zip(CUTOFFS, allowed) if n < len(CUTOFFS[rule])}
+    return cutoffs
 
 
 def rejected_by(cutoffs: Mapping[tuple[str | None, str], float], stratum_col: str = "lang") -> Column:
