@@ -263,13 +263,14 @@ def test_disclosing_terms_are_masked(make):
     # the person and the address are made up
     about = [f"{' '.join(words(i, 6))} Quillon42 wrote from q@mail.example.com about {' '.join(words(900 + i, 6))} Zabriskie" for i in range(8)]
     rows = [(i, t) for i, t in enumerate(about)] + [(100 + i, "wrote from about " + " ".join(words(i, 30))) for i in range(200)]
-    rows += [(1000 + i, t) for i, t in enumerate(odd_texts())] + [(None, about[0])]
+    rows += [(1000 + i, t) for i, t in enumerate(odd_texts())] + [(None, about[0]), (2000, "Quillon42 was here")]
     found = personal_data.find_personal_data(make(rows))
     got = {r.id: r for r in personal_data.mask_personal_data(found).collect()}
     assert len(got) == len(rows)
     assert "[number] wrote from [email] about" in got[3].masked and "Quillon42" not in got[3].masked
     assert [s.kind for s in got[100].spans] == [] and got[1000].masked is None and got[1001].masked == ""
-    assert [s.kind for s in got[None].spans] == ["email"]
+    assert "email" in [s.kind for s in got[None].spans] and got[None].spans == got[0].spans
+    assert got[2000].masked == "[number] was here"  # without the address
     assert personal_data.find_personal_data(make([])).count() == 0
 
 

@@ -4,7 +4,7 @@ Addresses and numbers are found by pattern. Masking them isn't enough where the
 point to the same person: a term that the corpus mentions with one address, and hardly elsewhere,
 discloses the address. How much it discloses is the pointwise mutual information of term and
 value, as a share of all the information in the value. Terms that exceed the threshold are
-masked too: those with digits are generalised to a number, others are removed.
+masked too, in every document: those with digits are generalised to a number, others are removed.
 
 Term counts cover the whole corpus. Only terms seen beside some value in several different
 contexts are counted, which a bitmap of fixed size picks out before the shuffle.
@@ -96,7 +96,7 @@ def _map_texts(docs: DataFrame, read, schema: T.StructType) -> DataFrame:
 
 
 def disclosing_terms(texts: DataFrame, threshold: float = 0.9, least_contexts: int = 3, reach: int = 8) -> DataFrame:
-    """The terms that disclose a value in a document: ``id``, ``terms``, for documents with any.
+    """The terms that disclose a value: ``value``, ``term``.
 
     ``texts`` has ``id`` and ``text``. A term counts as disclosing if it stands within ``reach``
     words of the value in at least ``least_contexts`` different contexts, and their mutual
@@ -118,7 +118,7 @@ def disclosing_terms(texts: DataFrame, threshold: float = 0.9, least_contexts: i
     for row in words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toLocalIterator():
         wanted[row.word] = row.bits
     if not wanted.any():
-        return seen.select("id", "terms").where(F.lit(False))
+        return pairs.select("value", "term")
     marks = spark.sparkContext.broadcast(np.unpackbits(wanted.view(np.uint8), bitorder="little").astype(bool))
 
     def counted(_, text: str | None) -> Iterator[tuple[str]]:
@@ -132,37 +132,44 @@ def disclosing_terms(texts: DataFrame, threshold: float = 0.9, least_contexts: i
     information = -F.log(F.col("with_value") / total)
     mutual = F.log(F.col("together") * total / (F.col("with_value") * F.col("with_term")))
     known = pairs.join(terms, "term").join(values, "value").where(mutual >= threshold * information).select("value", "term")
-    known = written(known, "disclosing-terms")
-    told = seen.select("id", "value").distinct().join(known, "value")
-    return told.groupBy("id").agg(F.collect_set("term").alias("terms"))
+    return known
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **disclosure) -> DataFrame:
     """Every document row with its personal data: ``id``, ``text``, ``spans`` (kind, start, stop).
 
     Spans are in code points, by start and then in the order of ``KINDS``; disclosing terms are of
-    kind "term" and don't overlap the others. Null and empty texts have none. Rows that share an id
-    share their terms; rows without an id have no terms. ``disclosure`` goes to
-    ``disclosing_terms``; other columns are ignored.
+    kind "term" and don't overlap the others. They are marked wherever they stand, also in documents
+    without the value. Null and empty texts have none. ``disclosure`` goes to ``disclosing_terms``;
+    other columns are ignored. Every executor gets the terms' hashes, of 8 bytes each.
     """
     texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).cast("string").alias("text"))
-    terms = written(disclosing_terms(texts, **disclosure), "terms-by-document")
+    terms = disclosing_terms(texts, **disclosure).select(F.xxhash64("term").alias("hash")).distinct().toArrow()
+    sent = texts.sparkSession.sparkContext.broadcast(np.sort(terms["hash"].to_numpy().view(np.uint64)))
     span = T.StructType().add("kind", "string").add("start", "integer").add("stop", "integer")
     schema = T.StructType([*texts.schema]).add("spans", T.ArrayType(span))
 
-    def marked(i, text: str | None, own: list[str] | None) -> Iterator[tuple]:
+    def disclosing(text: str) -> set[str]:
+        words, known = [*set(WORD.findall(text))], sent.value
+        if not words or not len(known):
+            return set()
+        hashes = np.fromiter((xxhash.xxh64_intdigest(w.lower(), 42) for w in words), np.uint64, len(words))
+        places = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        return {words[i] for i in np.flatnonzero(known[places] == hashes)}
+
+    def marked(i, text: str | None) -> Iterator[tuple]:
         found = find_values(text or "")
-        if own:
-            own, taken = set(own), [*found]
+        if own := disclosing(text or ""):
+            taken = [*found]
             for word in WORD.finditer(text or ""):
                 while taken and taken[0][1] <= word.start():
                     taken.pop(0)
-                if word[0].lower() in own and not (taken and taken[0][0] < word.end()):
+                if word[0] in own and not (taken and taken[0][0] < word.end()):
                     found.append((*word.span(), TERM))
             found.sort(key=lambda f: f[0])
         yield i, text, [{"kind": kind, "start": start, "stop": stop} for start, stop, kind in found]
 
-    return _map_texts(texts.join(terms, "id", "left"), marked, schema)
+    return _map_texts(texts, marked, schema)
 
 
 def mask_personal_data(found: DataFrame) -> DataFrame:
