@@ -168,15 +168,25 @@ def test_benchmark_items_are_found(spark, make):
     docs = make(rows)
     found = decontamination.find_benchmark_passages(docs, benchmark)
     got = {(r.id, r.item): r for r in found.collect()}
-    assert set(got) == {(10, 1), (11, 2), (15, 4), (None, 1)}
+    assert set(got) == {(10, 1), (11, 2), (14, 3), (15, 4), (None, 1)}
     assert (got[10, 1].start, got[10, 1].words, got[10, 1].similarity) == (300, 40, 1.0) and got[11, 2].similarity < 1
     split = decontamination.find_benchmark_passages(docs, benchmark, items_at_once=2)
     assert {(r.id, r.item) for r in split.collect()} == set(got)
     kept = decontamination.drop_contaminated(docs, benchmark)
-    assert {r.doc_id for r in kept.collect()} == {i for i, _ in rows} - {10, 11, 15}
+    assert {r.doc_id for r in kept.collect()} == {i for i, _ in rows} - {10, 11, 14, 15}
     assert decontamination.find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_items_are_found(spark, make):
+    # questions and texts are made up
+    long = "请问下面哪一个城市是这个国家的首都并且位于大河的北岸附近"
+    benchmark = spark.createDataFrame([(1, "Which bird sings?"), (2, long), (3, "首都是哪里"), (4, "山高")], "item_id bigint, text string")
+    docs = make([(1, "ask: which bird SINGS. which bird sings"), (2, "今天老师问" + long[:-1] + "旁我们都不知道"), (3, "他问首都是哪里呢"), (4, "which bird flies 山很高")])
+    found = decontamination.find_benchmark_passages(docs, benchmark).collect()
+    assert {(r.id, r.item, r.start, r.words) for r in found if r.id != 2} == {(1, 1, 1, 3), (3, 3, 2, 5)}
+    assert {r.item for r in found if r.id == 2} == {2}
+
+
 # quality
 
 

@@ -6,6 +6,8 @@ radius, so every fingerprint within the radius agrees with the item's in a whole
 are then compared exactly, by the shingles' shared weight.
 
 Similar texts share shingles, so only windows with a shingle of some item of their length are made.
+
+Items of fewer words than a shingle are searched for as they are, by a hash of all their words.
 """
 
 from __future__ import annotations
@@ -25,16 +27,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from transitlab.llm.tables import quoted, written
 
 WORD = re.compile(r"[^\W_]+")
+#: Scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_UNSPACED = re.compile(f"[{UNSPACED}]")
+_MIXED_WORD = re.compile(rf"(?=[^\W_])[{UNSPACED}]|[^\W_{UNSPACED}]+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(text: str | None, size: int) -> np.ndarray:
-    """A uint64 hash of every ``size`` consecutive words; words are lower-cased letters and digits."""
-    words = WORD.findall((text or "").lower())
-    if len(words) < size:
+def word_hashes(text: str | None) -> np.ndarray:
+    """A uint64 hash of every word: lower-cased letters and digits, or one character of an unspaced script."""
+    text = (text or "").lower()
+    words = (_MIXED_WORD if not text.isascii() and _UNSPACED.search(text) else WORD).findall(text)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A uint64 hash of every ``size`` consecutive words, of the words' hashes."""
+    if len(hashes) < size:
         return np.zeros(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    mixed = np.zeros(len(words) - size + 1, np.uint64)
+    mixed = np.zeros(len(hashes) - size + 1, np.uint64)
     for i in range(size):
         mixed = (mixed ^ hashes[i : i + len(mixed)]) * _MIX
         mixed ^= mixed >> np.uint64(29)
@@ -61,8 +72,12 @@ class BenchmarkIndex:
         self.ids, self.weights, prints = [], [], []
         known = []
         self.by_length: dict[int, list[int]] = defaultdict(list)
+        short: dict[int, dict[int, list]] = defaultdict(lambda: defaultdict(list))
         for item, text in items:
-            hashes = shingles(text, size)
+            words = word_hashes(text)
+            hashes = shingles(words, size)
+            if 0 < len(words) < size:
+                short[len(words)][int(shingles(words, len(words))[0])].append(item)
             if len(hashes):
                 self.by_length[len(hashes)].append(len(self.ids))
                 self.ids.append(item)
@@ -70,6 +85,8 @@ class BenchmarkIndex:
                 prints.append(self.simhash(_ones(hashes), np.zeros(1, int), len(hashes))[0])
                 own = np.unique(hashes)
                 known.append(np.stack([own, np.full(len(own), len(hashes), np.uint64)]))
+        # by number of words: the hashes of shorter items in order, and the items of each
+        self.short = {n: (np.array(sorted(own), np.uint64), dict(own)) for n, own in short.items()}
         # every shingle with the lengths of the items that have it
         self.known, self.lengths = np.unique(np.concatenate(known, axis=1), axis=1) if known else np.zeros((2, 0), np.uint64)
         self.marks = np.zeros(2**20, bool)  # a first look, for speed
@@ -99,8 +116,15 @@ class BenchmarkIndex:
         return near
 
     def find(self, text: str | None) -> Iterator[tuple]:
-        """(item, first shingle, shingles, distance, similarity) of the best window of each item that is found."""
-        hashes = shingles(text, self.size)
+        """(item, first word, words, distance, similarity) of the best window of each item that is found."""
+        words = word_hashes(text)
+        for length, (known, items) in self.short.items():
+            own = shingles(words, length)
+            places = np.flatnonzero(known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own)
+            for value, first in zip(*np.unique(own[places], return_index=True)):
+                for item in items[int(value)]:
+                    yield item, int(places[first]), length, 0, 1.0
+        hashes = shingles(words, self.size)
         shared = np.flatnonzero(self.marks[hashes >> np.uint64(44)])
         first, last = (np.searchsorted(self.known, hashes[shared], side) for side in ("left", "right"))
         lengths = {int(n) for a, b in zip(first, last) for n in self.lengths[a:b]}
@@ -125,7 +149,7 @@ class BenchmarkIndex:
                             distance = int(prints[window] ^ self.prints[item]).bit_count()
                             best[item] = (weight, at + window, span, distance)
             for item, (weight, start, span, distance) in best.items():
-                yield self.ids[item], int(start), int(span), distance, weight
+                yield self.ids[item], int(start), int(span) + self.size - 1, distance, weight
 
 
 def find_benchmark_passages(
@@ -145,8 +169,9 @@ def find_benchmark_passages(
     Returns ``id``, ``item``, ``start`` and ``words`` (the most similar window, in words from 0),
     ``distance`` (bits in which the fingerprints differ) and ``similarity``, at least
     ``least_similarity``. Whole texts are searched. Benchmarks of any size are searched for in
-    blocks of ``items_at_once`` items. Null and empty texts, and items of fewer words than a
-    shingle, match nothing; repeated rows and items are each reported; other columns are ignored.
+    blocks of ``items_at_once`` items. Items of fewer words than a shingle are found where all their
+    words stand, so an item of one word is found in every text that has it. Where a script has no
+    spaces, each character is a word. Null and empty texts match nothing; repeated rows and items are each reported; other columns are ignored.
     """
     spark = docs.sparkSession
     ids, texts = F.col(quoted(id_col)), F.col(quoted(text_col)).cast("string")
@@ -165,9 +190,9 @@ def find_benchmark_passages(
         def search(parts: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for part in parts:
                 rows = [
-                    (i, item, start, length + shingle_words - 1, distance, weight)
+                    (i, *hit)
                     for i, text in zip(part["id"].to_pylist(), part["text"].to_pylist())
-                    for item, start, length, distance, weight in sent.value.find(text)
+                    for hit in sent.value.find(text)
                 ]
                 columns = zip(*rows) if rows else [[]] * len(returned)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, returned)], schema=returned)
