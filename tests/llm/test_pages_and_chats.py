@@ -60,3 +60,15 @@ def test_every_participant_becomes_the_assistant(spark):
         assert "".join(r.text[m.start : m.stop] for m in r.mask) == trained
         assert r.text.count(chat.START) == len(r.messages)
     assert chat.rotate_perspectives(table.limit(0)).count() == 0
+
+
+def test_long_dialogues_are_whole_for_every_participant(spark):
+    # the dialogue is made up
+    turns = [(1, 0, "system", "Scene."), (1, 1, "cy", "Bye.")] + [(1, i, "ann" if i % 2 else "bo", f"m{i}") for i in range(2, 600)]
+    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
+    assert sorted((r.assistant, r.part) for r in rows) == [(who, part) for who in ("ann", "bo", "cy") for part in range(3)]
+    for r in rows:
+        assert r.text.startswith("<|im_start|>system\nScene.<|im_end|>\n") and r.text.count("Scene.") == 1
+    for who in ("ann", "bo", "cy"):
+        own = [m.content for r in sorted(rows, key=lambda r: r.part) if r.assistant == who for m in r.messages if m.role != "system"]
+        assert own == [text for *_, text in turns[1:]]

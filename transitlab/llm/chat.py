@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlab.llm.tables import quoted
+from transitlab.llm.tables import quoted, written
 
 START, STOP = "<|im_start|>", "<|im_end|>"
 
@@ -31,7 +31,8 @@ def rotate_perspectives(
 
     The ``narrator`` sets the scene: it keeps the role of system in every rendering and has none of
     its own. Dialogues are cut into parts by turn number, so that one of any length is never
-    gathered whole; each part renders those who speak in it. Turns are ordered by number, those
+    gathered whole. Every part is rendered for each participant of the whole dialogue, and the
+    narrator's first message opens each later part again. Turns are ordered by number, those
     without one first, and equal numbers by speaker and text. A null speaker is the participant
     "unknown", a null text an empty message; repeated rows are repeated messages. Dialogues that
     only the narrator speaks in give no row. Marks within a message are broken up by a space, so that no text can
@@ -40,14 +41,24 @@ def rotate_perspectives(
     number = F.col(quoted(turn_col)).cast("bigint")
     speaker = F.coalesce(F.col(quoted(speaker_col)).cast("string"), F.lit("unknown"))
     content = F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit(""))
-    parts = turns.groupBy(
-        F.col(quoted(conversation_col)).alias("conversation"),
-        F.coalesce(F.floor(number / turns_per_part), F.lit(0)).cast("bigint").alias("part"),
-    ).agg(F.sort_array(F.collect_list(F.struct(number.alias("turn"), speaker.alias("speaker"), _plain(content).alias("content")))).alias("turns"))
+    messages = turns.select(
+        F.col(quoted(conversation_col)).alias("conversation"), number.alias("turn"), speaker.alias("speaker"), _plain(content).alias("content")
+    )
+    whole, cut = _cut(messages, turns_per_part)
+    message = F.struct("turn", "speaker", "content")
+    parts = whole.unionByName(cut).groupBy("conversation", "part").agg(F.sort_array(F.collect_list(message)).alias("turns"))
     cast = F.array_sort(F.array_distinct(F.col("turns.speaker")))
     if narrator is not None:
         cast = F.array_remove(cast, narrator)
-    views = parts.select("conversation", "part", "turns", F.explode(cast).alias("assistant"))
+    # of dialogues in several parts: each participant, with the message that sets the scene
+    told = F.col("speaker").eqNullSafe(F.lit(narrator))
+    voices = cut.where(~told).select(F.col("conversation").alias("_of"), F.col("speaker").alias("_voice")).distinct()
+    scenes = cut.where(told).groupBy(F.col("conversation").alias("_told")).agg(F.min(F.struct("part", message.alias("message"))).alias("_scene"))
+    voices = voices.join(scenes, F.col("_of").eqNullSafe(F.col("_told")), "left").drop("_told")
+    parts = parts.join(voices, F.col("conversation").eqNullSafe(F.col("_of")) & F.col("_voice").isNotNull(), "left")
+    opened = F.when(F.col("_scene.part") < F.col("part"), F.concat(F.array("_scene.message"), "turns")).otherwise(F.col("turns"))
+    cast = F.when(F.col("_voice").isNotNull(), F.array("_voice")).otherwise(cast)
+    views = parts.select("conversation", "part", opened.alias("turns"), F.explode(cast).alias("assistant"))
     views = views.withColumn("messages", F.transform("turns", lambda t: _message(t, narrator)))
     views = views.withColumn("_rendered", F.transform("messages", _render))
     ends = F.expr(
@@ -62,6 +73,15 @@ def rotate_perspectives(
     return views.select("conversation", "assistant", "part", F.array_join("_rendered", "").alias("text"), own.alias("mask"), "messages")
 
 
+def _cut(messages: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The messages with their ``part``: of dialogues in one part, and of those in several."""
+    placed = messages.withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("bigint"))
+    several = placed.groupBy(F.col("conversation").alias("_long")).agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    several = written(several.where("low < high").select("_long"), "long-dialogues")
+    same = F.col("conversation").eqNullSafe(F.col("_long"))
+    return placed.join(several, same, "left_anti"), placed.join(several, same, "left_semi")
+
+
 def _plain(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit(START), F.lit("<| im_start|>")), F.lit(STOP), F.lit("<| im_end|>"))
 
