@@ -62,6 +62,16 @@ def test_every_participant_becomes_the_assistant(spark):
     assert chat.rotate_perspectives(table.limit(0)).count() == 0
 
 
+def test_parts_are_bounded_without_turn_numbers(spark):
+    # the messages are made up
+    turns = [(None, None, "ann", "x")] * 700 + [(None, 1, "bo", f"m{i:03}") for i in range(300)] + [(2, 5000, "ann", "late")]
+    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
+    sizes = {(r.conversation, r.assistant, r.part): len(r.messages) for r in rows}
+    assert sizes == {(None, who, part): min(256, 1000 - 256 * part) for who in ("ann", "bo") for part in range(4)} | {(2, "ann", 0): 1}
+    own = [m.content for r in sorted(rows, key=lambda r: r.part) if r.conversation is None and r.assistant == "bo" for m in r.messages]
+    assert own == [text for *_, text in turns[:1000]]
+
+
 def test_long_dialogues_are_whole_for_every_participant(spark):
     # the dialogue is made up
     turns = [(1, 0, "system", "Scene."), (1, 1, "cy", "Bye.")] + [(1, i, "ann" if i % 2 else "bo", f"m{i}") for i in range(2, 600)]

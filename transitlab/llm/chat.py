@@ -6,7 +6,7 @@ Only the assistant's own messages are trained on, and the mask says where they s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlab.llm.tables import quoted, written
@@ -30,8 +30,8 @@ def rotate_perspectives(
     points, their end marks included) and ``messages`` (role, name, content, trained).
 
     The ``narrator`` sets the scene: it keeps the role of system in every rendering and has none of
-    its own. Dialogues are cut into parts by turn number, so that one of any length is never
-    gathered whole. Every part is rendered for each participant of the whole dialogue, and the
+    its own. Dialogues are cut into parts of ``turns_per_part`` messages, so that one of any length
+    is never gathered whole. Every part is rendered for each participant of the whole dialogue, and the
     narrator's first message opens each later part again. Turns are ordered by number, those
     without one first, and equal numbers by speaker and text. A null speaker is the participant
     "unknown", a null text an empty message; repeated rows are repeated messages. Dialogues that
@@ -74,12 +74,31 @@ def rotate_perspectives(
 
 
 def _cut(messages: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
-    """The messages with their ``part``: of dialogues in one part, and of those in several."""
-    placed = messages.withColumn("part", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("bigint"))
-    several = placed.groupBy(F.col("conversation").alias("_long")).agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    several = written(several.where("low < high").select("_long"), "long-dialogues")
+    """The messages with their ``part``: of dialogues in one part, and of those in several.
+
+    A message's place among all messages of long dialogues is its place in its partition of their
+    sorted table, after the rows of the partitions before; no dialogue is ever in one task.
+    """
+    several = messages.groupBy(F.col("conversation").alias("_long")).agg(F.count("*").alias("n")).where(F.col("n") > turns_per_part)
+    several = written(several.select("_long"), "long-dialogues")
     same = F.col("conversation").eqNullSafe(F.col("_long"))
-    return placed.join(several, same, "left_anti"), placed.join(several, same, "left_semi")
+    whole = messages.join(several, same, "left_anti").withColumn("part", F.lit(0).cast("bigint"))
+
+    # the last key deals out messages that are equal in all others
+    order = ["conversation", "turn", "speaker", "content", "_row"]
+    long = messages.join(several, same, "left_semi").withColumn("_row", F.monotonically_increasing_id())
+    long = long.repartitionByRange(*order).sortWithinPartitions(*order).drop("_row")
+    long = written(long.withColumn("_id", F.monotonically_increasing_id()), "sorted-dialogues")
+    # the id has the partition above 33 bits and the row in it below
+    partition = F.shiftright("_id", 33)
+    before = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = long.groupBy(partition.alias("_partition")).agg(F.count("*").alias("n"))
+    offsets = offsets.select("_partition", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
+    place = F.col("_offset") + F.col("_id").bitwiseAND(F.lit(2**33 - 1))
+    long = long.join(F.broadcast(offsets), partition == F.col("_partition")).withColumn("_place", place)
+    starts = written(long.groupBy(F.col("conversation").alias("_long")).agg(F.min("_place").alias("_start")), "dialogue-starts")
+    part = F.floor((F.col("_place") - F.col("_start")) / turns_per_part).cast("bigint")
+    return whole, long.join(starts, same).select(*messages.columns, part.alias("part"))
 
 
 def _plain(text: Column) -> Column:
