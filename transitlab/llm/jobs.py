@@ -5,6 +5,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from transitlab.llm import (
     personal_data,
     quality_rules,
     sharding,
+    subwords,
     toxicity,
 )
 from transitlab.session import new_run_dir
@@ -115,3 +118,19 @@ def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def render_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation from the perspective of each of its participants."""
     return chat.rotate_perspectives(read_table(spark, data_dir, "conversations")).withColumnRenamed("conversation", "conv_id")
+
+
+def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Subword ids of every document, as digests, and the text that they decode to.
+
+    ``tokenizer_dir`` holds the SentencePiece model; by default it is the folder in TOKENIZER_DIR.
+    """
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = subwords.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    text = subwords.decoded(spark, F.col("ids"), model)
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(text.cast("binary"), 256).alias("decoded_sha256"),
+    )
