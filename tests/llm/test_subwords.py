@@ -32,11 +32,10 @@ def test_ids_equal_those_of_whole_texts(make, model_file):
 
 
 def test_a_full_table_starts_anew(model_file, monkeypatch):
-    monkeypatch.setattr(subwords, "TABLE_CHARS", 50)
+    monkeypatch.setattr(subwords, "TABLE_BYTES", 2000)
     model = SentencePieceProcessor(model_file=model_file)
     table = subwords.WordTable(model)
-    for i in range(20):
-        texts = [f"some words {i} ", "and some more", None]
-        ids, ends = table.encode(texts)
-        assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [model.encode(t or "") for t in texts]
-        assert table.chars < 80
+    for i in range(60):
+        for text in (f"some words {i} ", "and some more", None):
+            assert table.encode(text).tolist() == model.encode(text or "")
+        assert len(table.ids) < 20

@@ -26,8 +26,10 @@ from transitlab.llm.tables import quoted
 MARKER = "▁"
 #: A marked word: markers or spaces, which the library treats alike, and what follows them.
 WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*+")
-#: A table of words starts anew when it holds so many characters; the ids stay the same.
-TABLE_CHARS = 16 * 2**20
+#: A table of words starts anew when it takes about so many bytes; the ids stay the same.
+TABLE_BYTES = 64 * 2**20
+#: What a word and its ids take besides their content.
+ENTRY_BYTES = 300
 
 
 def words_stand_alone(model: SentencePieceProcessor) -> bool:
@@ -45,20 +47,19 @@ class WordTable:
         lone = np.array(model.encode("a ")[len(model.encode("a")) :], np.int32)
         self.lone = {" ": lone, MARKER: lone}
         self.ids = dict(self.lone)
-        self.chars = 0
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and where each text's begin and end."""
-        words = [WORD.findall(" " + text) if text else [] for text in texts]
-        if self.chars > TABLE_CHARS:
-            self.ids, self.chars = dict(self.lone), 0
-        new = list({word for own in words for word in own}.difference(self.ids))
-        # the library puts the first marker back
-        self.ids |= zip(new, (np.array(ids, np.int32) for ids in self.model.encode([word[1:] for word in new], num_threads=1)))
-        self.chars += sum(map(len, new))
-        found = [self.ids[word] for own in words for word in own]
-        ends = np.cumsum([0, *map(len, found)])[np.cumsum([0, *map(len, words)])]
-        return np.concatenate(found) if found else np.zeros(0, np.int32), ends
+        self.bytes = 0
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a whole text."""
+        words = WORD.findall(" " + text) if text else []
+        if self.bytes > TABLE_BYTES:
+            self.ids, self.bytes = dict(self.lone), 0
+        if new := list(set(words).difference(self.ids)):
+            # the library puts the first marker back
+            encoded = self.model.encode([word[1:] for word in new], num_threads=1)
+            self.ids |= zip(new, (np.array(ids, np.int32) for ids in encoded))
+            self.bytes += sum(ENTRY_BYTES + 2 * len(word) for word in new)
+        return np.concatenate([self.ids[word] for word in words]) if words else np.zeros(0, np.int32)
 
 
 @lru_cache(2)
@@ -86,8 +87,7 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", ids_c
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = WordTable(_model(SparkFiles.get(name)))
         for part in parts:
-            ids, ends = table.encode([None if pd.isna(text) else text for text in part])
-            yield pd.Series([ids[a:b] for a, b in zip(ends[:-1], ends[1:])], dtype=object)
+            yield pd.Series([table.encode(None if pd.isna(text) else text) for text in part], dtype=object)
 
     return docs.withColumn(ids_col, encode(F.col(quoted(text_col)).cast("string")))
 
