@@ -4,7 +4,6 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.test_documents import odd_texts
@@ -22,12 +21,11 @@ def test_ids_equal_those_of_whole_texts(make, model_file):
     rng = random.Random(6)
     texts = odd_texts() + ["".join(rng.choice(PARTS) for _ in range(rng.randrange(25))) for _ in range(3000)] + ["x" * 50_000, " " * 3000]
     docs = make([(i, t) for i, t in enumerate(texts)] + [(None, "no id")])
-    docs = subwords.encode_texts(docs, model_file)
-    docs = docs.withColumn("decoded", subwords.decoded(docs.sparkSession, F.col("ids"), model_file))
+    docs = subwords.decode_ids(subwords.encode_texts(docs, model_file, decoded_col="decoded"), model_file, text_col="again")
     model = SentencePieceProcessor(model_file=model_file)
     for r in docs.collect():
         ids = model.encode(r.text or "")
-        assert r.ids == ids and r.decoded == model.decode(ids)
+        assert r.ids == ids and r.decoded == r.again == model.decode(ids)
     assert subwords.encode_texts(make([]), model_file).count() == 0
 
 

@@ -126,11 +126,10 @@ def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     ``tokenizer_dir`` holds the SentencePiece model; by default it is the folder in TOKENIZER_DIR.
     """
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    docs = subwords.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    text = subwords.decoded(spark, F.col("ids"), model)
+    docs = subwords.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), model, decoded_col="decoded")
     return docs.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(text.cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

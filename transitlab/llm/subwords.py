@@ -15,9 +15,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -73,28 +72,35 @@ def _shared(spark: SparkSession, model_file: str) -> str:
     return model_file.rstrip("/").split("/")[-1]
 
 
-def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "ids", decoded_col: str | None = None) -> DataFrame:
     """``docs`` with the ids of each text in an array column, exactly as the library encodes it whole.
 
-    No ids for the begin or end are added. Null and empty texts have none. ``model_file`` may be on any
-    storage that Spark reads. A model whose pieces cross words, or that changes spaces, is an error.
+    With ``decoded_col``, the text that the library decodes from the ids is added too, which shows
+    what a model changes. No ids for the begin or end are added. Null and empty texts have no ids and
+    decode to an empty text. ``model_file`` may be on any storage that Spark reads. A model whose pieces cross
+    words, or that changes spaces, is an error.
     """
     name = _shared(docs.sparkSession, model_file)
     if not words_stand_alone(_model(SparkFiles.get(name))):
         raise ValueError(f"{model_file} has pieces that cross words, or changes spaces")
 
-    @F.pandas_udf("array<int>")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = WordTable(_model(SparkFiles.get(name)))
+    # both in one function, so that a task needs one Python process
+    @F.pandas_udf("ids array<int>, decoded string")
+    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = _model(SparkFiles.get(name))
+        table = WordTable(model)
         for part in parts:
-            yield pd.Series([table.encode(None if pd.isna(text) else text) for text in part], dtype=object)
+            ids = [table.encode(None if pd.isna(text) else text) for text in part]
+            texts = None if decoded_col is None else [model.decode(own.tolist()) for own in ids]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(texts, range(len(ids)), dtype=object)})
 
-    return docs.withColumn(ids_col, encode(F.col(quoted(text_col)).cast("string")))
+    found = docs.withColumn("_encoded", encode(F.col(quoted(text_col)).cast("string"))).withColumn(ids_col, F.col("_encoded.ids"))
+    return (found if decoded_col is None else found.withColumn(decoded_col, F.col("_encoded.decoded"))).drop("_encoded")
 
 
-def decoded(spark: SparkSession, ids: Column, model_file: str) -> Column:
-    """The text of an array of ids, as the library decodes it."""
-    name = _shared(spark, model_file)
+def decode_ids(docs: DataFrame, model_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
+    """``docs`` with the text that the library decodes from each array of ids; null for null."""
+    name = _shared(docs.sparkSession, model_file)
 
     @F.pandas_udf("string")
     def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -102,4 +108,4 @@ def decoded(spark: SparkSession, ids: Column, model_file: str) -> Column:
         for part in parts:
             yield pd.Series([None if own is None else model.decode(own.tolist()) for own in part], dtype=object)
 
-    return decode(ids)
+    return docs.withColumn(text_col, decode(F.col(quoted(ids_col))))
