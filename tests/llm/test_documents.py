@@ -284,6 +284,46 @@ def test_disclosing_terms_are_masked(make):
     assert personal_data.find_personal_data(make([])).count() == 0
 
 
+def test_an_address_repeated_in_one_document_marks_no_words(make):
+    # the office, the person and the addresses are made up
+    office = " ".join(f"the sales office desk{i} office@mail.example.com" for i in range(400))
+    rows = [(0, office)] + [(1 + i, "the sales office is open " + " ".join(words(i, 30))) for i in range(300)]
+    rows += [(1000 + i, f"{' '.join(words(700 + i, 40))} asked Ng {' '.join(words(800 + i, 40))} via ng@mail.example.org {' '.join(words(900 + i, 9))}") for i in range(6)]
+    got = {r.id: {r.text[s.start : s.stop] for s in r.spans if s.kind == "term"} for r in personal_data.find_personal_data(make(rows)).collect()}
+    assert not any(got[i] for i in range(301)) and all("Ng" in got[i] for i in range(1000, 1006))
+
+
+def test_disclosing_terms_equal_brute_force(make, monkeypatch):
+    # made-up texts and addresses; few counts are held, so that tasks send them several times
+    monkeypatch.setattr(personal_data, "HELD", 50)
+    monkeypatch.setattr(personal_data, "LOOKED_UP", 3)
+    rng = random.Random(8)
+    texts = []
+    for i in range(400):
+        own = words(i, 12)
+        for k in range(5):
+            if rng.random() < 0.03:
+                own[2:2] = [f"p{k}@mail.example.com", *([f"Name{k}"] if rng.random() < 0.9 else []), f"Street{k}"]
+        texts.append(" ".join(own))
+    docs = [(personal_data._contexts(t), set(re.findall(r"[^\W_]+", t.lower()))) for t in texts]
+    with_term = Counter(w for _, own in docs for w in own)
+    expected = set()
+    for value in {v for own, _ in docs for v in own}:
+        holding = [(own[value], terms) for own, terms in docs if value in own]
+        for term in set.union(*(terms for _, terms in holding)):
+            both = [context for context, terms in holding if term in terms]
+            mutual = np.log(len(both) * len(docs) / (len(holding) * with_term[term]))
+            if len(set(both)) >= 3 and mutual >= 0.9 * np.log(len(docs) / len(holding)) - 1e-9:
+                expected.add((value, term))
+    table = make(list(enumerate(texts)))
+    assert expected and set(as_tuples(personal_data.disclosing_terms(table))) == expected
+    terms = {term for _, term in expected}
+    for r in personal_data.find_personal_data(table).collect():
+        marked = [r.text[s.start : s.stop] for s in r.spans if s.kind == "term"]
+        outside = re.sub(r"\S+@\S+", "", r.text)
+        assert marked == [w for w in re.findall(r"[^\W_]+", outside) if w.lower() in terms]
+
+
 # toxicity
 
 
