@@ -107,6 +107,24 @@ def test_large_shards_are_cut_into_buckets(spark, make):
         assert slots == list(range(len(slots)))
 
 
+def test_one_key_and_copies_of_one_row_fill_several_buckets(spark, make):
+    path = new_run_dir(spark, "test")
+    rows = [(1, "x" * 20_000)] * 300 + [(1, f"{i}" * 5000) for i in range(300)] + [(i, "short") for i in range(2, 40)]
+    got = sharding.write_shards(make(rows).repartition(4), path, 2, bucket_mb=1).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(rows)
+    for shard in (0, 1):
+        slots = sorted(r.slot for r in got if r.shard == shard)
+        assert slots == list(range(len(slots)))
+    buckets = spark.read.parquet(path).selectExpr("shard", "bucket", "length(text) AS n").groupBy("shard", "bucket").sum("n").collect()
+    assert len(buckets) > 8 and max(r["sum(n)"] for r in buckets) < 2.5 * 2**20
+
+
+def test_texts_stay_where_they_were_written(make, spark):
+    out = sharding.write_shards(make([(i, "text") for i in range(50)]), new_run_dir(spark, "test"), 3)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 def test_one_more_shard_takes_rows_only_into_itself():
     hashes = np.random.default_rng(0).integers(0, 2**64, 20_000, dtype=np.uint64)
     before, after = sharding.consistent_shard(hashes, 40), sharding.consistent_shard(hashes, 41)

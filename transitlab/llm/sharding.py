@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from transitlab.llm.tables import quoted
+from transitlab.llm.tables import quoted, written
 
 #: Columns that the writer adds; input columns of these names are replaced.
 PLACE = ("shard", "bucket", "place")
@@ -66,22 +66,29 @@ def write_shards(
 
     Every row is written once with all its columns, plus its ``shard``, the ``bucket`` within it
     and its ``place`` within the bucket; input columns of these names are replaced. Buckets hold
-    about ``bucket_mb`` of text. Rows with one key, null included, share a shard; their texts
-    spread them over its buckets. Repeated rows are kept. A lost task gives the same order again.
-    Returns the written rows as ``read_shards`` does.
+    about ``bucket_mb`` of text. Rows with one key, null included, share a shard, which then has more
+    buckets; their texts spread them over these, and rows that are copied very often are dealt out
+    one by one. Repeated rows are kept. A lost task gives the same order again, provided that
+    reading ``docs`` again does. Returns the written rows as ``read_shards`` does.
     """
     size = F.coalesce(F.octet_length(F.col(quoted(text)).cast("string")), F.lit(0)) + 16
-    total = docs.agg(F.sum(size.cast("bigint"))).first()[0] or 0
-    buckets = max(1, -(-total // (shards * bucket_mb * 2**20)))
-    kept = [F.col(quoted(c)) for c in docs.columns if c.lower() not in PLACE]
+    shard = shard_of(F.col(quoted(key)), shards, seed)
     tie = F.xxhash64(F.col(quoted(key)), F.col(quoted(text)), F.lit(seed + 1))
-    placed = docs.select(
-        *kept,
-        shard_of(F.col(quoted(key)), shards, seed).alias("shard"),
-        F.pmod(tie, F.lit(buckets)).cast("int").alias("bucket"),
-        F.xxhash64(F.col(quoted(key))).alias("_order"),
-        tie.alias("_tie"),
-    )
+    sizes = docs.select(shard.alias("shard"), size.cast("bigint").alias("size")).groupBy("shard").agg(F.sum("size").alias("size"))
+    buckets = [1] * shards
+    for row in sizes.collect():  # one for each shard
+        buckets[row.shard] = max(1, -(-row["size"] // (bucket_mb * 2**20)))
+    bucket = F.pmod("_tie", F.col("_buckets"))
+    kept = [F.col(quoted(c)) for c in docs.columns if c.lower() not in PLACE]
+    placed = docs.select(*kept, shard.alias("shard"), F.xxhash64(F.col(quoted(key))).alias("_order"), tie.alias("_tie"))
+    placed = placed.withColumn("_buckets", F.element_at(F.lit(buckets), F.col("shard") + 1))
+    if max(buckets) > 1:
+        # copies that would fill a good part of a bucket; there are few, as each stands for that much text
+        crowds = docs.groupBy(tie.alias("_crowd")).agg(F.sum(size.cast("bigint")).alias("_size"), F.count("*").alias("_n"))
+        crowds = written(crowds.where((F.col("_size") > bucket_mb * 2**18) & (F.col("_n") > 1)).select("_crowd"), "copied-rows")
+        placed = placed.withColumn("_row", F.monotonically_increasing_id()).join(F.broadcast(crowds), F.col("_tie") == F.col("_crowd"), "left")
+        bucket = F.when(F.col("_crowd").isNotNull(), F.pmod("_row", F.col("_buckets"))).otherwise(bucket)
+    placed = placed.withColumn("bucket", bucket.cast("int")).drop("_buckets", "_row", "_crowd")
     schema = placed.drop("_order", "_tie").withColumn("place", F.lit(0).cast("bigint")).schema
     shuffled = placed.groupBy("shard", "bucket").applyInArrow(_shuffled(seed), schema)
     shuffled.sortWithinPartitions("shard", "bucket", "place").write.partitionBy("shard").parquet(path)
@@ -94,5 +101,6 @@ def read_shards(spark: SparkSession, path: str, schema: T.StructType | None = No
     sizes = rows.groupBy("shard", "bucket").agg(F.count("*").alias("_n"))
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("shard", "bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    offsets = written(offsets, "bucket-offsets")  # so that Spark knows that it is small, and leaves the texts where they are
     placed = rows.join(offsets, ["shard", "bucket"])
     return placed.withColumn("slot", F.col("_first") + F.col("place")).drop("_first", "bucket", "place")
