@@ -17,6 +17,30 @@ def test_article_text():
     assert html_extraction.read_page("<article><p>cut <a href='x")[1][0][1] == "cut"
 
 
+def read(html):
+    return " ".join(text for _, text in html_extraction.read_page(html)[1])
+
+
+def test_scripts_and_styles_hide_nothing():
+    article = "<article><p>all of it</p></article>"
+    for script in ("if (a<b) x()", "s = '<!--'", "t = '<div class=ad>'", "a < b && '</scripted>'", "u = \"</style>\""):
+        assert read(f"<SCRIPT type='x'>{script}</Script >{article}") == "all of it"
+    assert read(f"<style>a > b {{}} /* <!-- */</style>{article}<script>never closed {article}") == "all of it"
+
+
+def test_names_are_read_whole():
+    assert read("<p class='share-price'>12 up</p><p class='site-footer x'>us</p><p id=main_nav>go</p><p class=adage>old</p>") == "12 up old"
+
+
+def test_deeply_nested_pages(spark):
+    deep = "<div><section>" * 10_000 + "<p>core</p>" + "</section></div>" * 10_000
+    assert read(deep) == "core"
+    assert read("<div>" * 10_000 + "core") == "core"
+    rows = [(i, "https://deep.example.com/", deep if i % 2 else "<p>flat</p>") for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    assert {r.text for r in html_extraction.extract_main_text(pages).collect()} == {"core", "flat"}
+
+
 def test_tree_matching_aligns_slots():
     a, b = html_extraction.read_shape("page(div(h1()p()))"), html_extraction.read_shape("page(nav()div(h1()table()p()))")
     size, pairs = html_extraction.match_trees(a, b)

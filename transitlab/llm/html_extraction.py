@@ -6,8 +6,8 @@ host's most frequent tree is the reference, and the others are aligned with it b
 matching. A slot with the same text on nearly all of the host's pages belongs to the template;
 slots that vary are content.
 
-Menus and adverts vary too. Elements that say what they are (by tag, class, id or role) are left
-out, and where a page marks its article, only that is read.
+Menus and adverts vary too. Elements that say what they are (by tag, or by the last word of a class,
+id or role, as in "site-footer") are left out, and where a page marks its article, only that is read.
 
 Trees are counted and aligned once for each host and tree, not for each page, and no task gathers
 a host's pages.
@@ -16,7 +16,7 @@ a host's pages.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -56,6 +56,8 @@ TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)|[^<]++|<""",
     re.S,
 )
+#: Where elements end whose content is plain text.
+RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*(?:>|\Z)", re.I) for tag in ("script", "style")}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
@@ -80,17 +82,19 @@ def parse(html: str | None) -> Node:
             count += 1
         open_text.clear()
 
-    raw = None
-    for token in TOKEN.finditer(html or ""):
+    html = html or ""
+    at = 0
+    while token := TOKEN.match(html, at):
+        at = token.end()
         closing, tag, rest = token.groups()
         tag = tag and tag.lower()
-        if raw:
-            raw = None if closing and tag == raw else raw
-        elif tag is None:
+        if tag is None:
             if not token[0].startswith(("<!", "<?")):
                 open_text.append(unescape(token[0]))
-        elif tag in ("script", "style"):
-            raw = None if closing else tag
+        elif tag in RAW_ENDS:
+            # its content isn't markup, whatever it looks like
+            end = None if closing else RAW_ENDS[tag].search(html, at)
+            at = at if closing else end.end() if end else len(html)
         elif tag == "br":
             open_text.append(" ")
         elif tag in BLOCKS:
@@ -112,7 +116,7 @@ def parse(html: str | None) -> Node:
 
 
 def _opened(tag: str, rest: str, parent: Node) -> Node:
-    names = {w for value in NAMED.findall(rest) for w in re.split(r"[^a-z0-9]+", value.lower()) if w}
+    names = {re.split(r"[-_:]+", name)[-1] for value in NAMED.findall(rest) for name in value.strip("\"'").lower().split()}
     chrome = tag in CHROME_TAGS or names & CHROME_NAMES
     article = parent.article or (tag in ("article", "main") and not chrome)
     chrome = chrome or (not article and (tag in PAGE_HEADER or names & PAGE_HEADER))
@@ -121,18 +125,21 @@ def _opened(tag: str, rest: str, parent: Node) -> Node:
     return node
 
 
-def fold(nodes: list[Node]) -> list[Node]:
-    """The nodes with neighbours of one kind merged, and so on below them."""
-    merged: list[Node] = []
-    for node in nodes:
-        if merged and merged[-1].kind == node.kind:
-            merged[-1].children += node.children
-            merged[-1].texts += node.texts
-        else:
-            merged.append(node)
-    for node in merged:
-        node.children = fold(node.children)
-    return merged
+def fold(root: Node) -> Node:
+    """The tree with neighbours of one kind merged, on every level."""
+    waiting = [root]
+    while waiting:
+        node = waiting.pop()
+        merged: list[Node] = []
+        for child in node.children:
+            if merged and merged[-1].kind == child.kind:
+                merged[-1].children += child.children
+                merged[-1].texts += child.texts
+            else:
+                merged.append(child)
+        node.children = merged
+        waiting += merged
+    return root
 
 
 def read_page(html: str | None) -> tuple[str, list[tuple[int, str]]]:
@@ -142,7 +149,7 @@ def read_page(html: str | None) -> tuple[str, list[tuple[int, str]]]:
     """
     shape, blocks, number = [], [], 0
     has_article = False
-    waiting: list[Node | None] = fold([parse(html)])
+    waiting: list[Node | None] = [fold(parse(html))]
     while waiting:
         node = waiting.pop()
         if node is None:
@@ -174,6 +181,22 @@ def read_shape(shape: str) -> tuple:
 
 def match_trees(a: tuple, b: tuple) -> tuple[int, list[tuple[int, int]]]:
     """Simple tree matching: the most nodes that two trees share in order and level, and their slots."""
+    # the pairs of nodes being matched, outermost first; trees may be nested deeper than Python calls
+    open_pairs, result = [_match(a, b)], None
+    while open_pairs:
+        try:
+            inner = open_pairs[-1].send(result)
+        except StopIteration as done:
+            open_pairs.pop()
+            result = done.value
+        else:
+            open_pairs.append(_match(*inner))
+            result = None
+    return result
+
+
+def _match(a: tuple, b: tuple) -> Generator[tuple, tuple, tuple]:
+    """One step of ``match_trees``: yields pairs of children, and is sent their matches."""
     if a[0] != b[0]:
         return 0, []
     above = [(0, [])] * (len(b[2]) + 1)
@@ -182,7 +205,7 @@ def match_trees(a: tuple, b: tuple) -> tuple[int, list[tuple[int, int]]]:
         for i, other in enumerate(b[2]):
             best = max(row[i], above[i + 1], key=lambda m: m[0])
             if child[0] == other[0]:
-                size, pairs = match_trees(child, other)
+                size, pairs = yield child, other
                 if size + above[i][0] > best[0]:
                     best = (size + above[i][0], above[i][1] + pairs)
             row.append(best)
