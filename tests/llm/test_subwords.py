@@ -35,5 +35,5 @@ def test_a_full_table_starts_anew(model_file, monkeypatch):
     table = subwords.WordTable(model)
     for i in range(60):
         for text in (f"some words {i} ", "and some more", None):
-            assert table.encode(text).tolist() == model.encode(text or "")
-        assert len(table.ids) < 20
+            assert table.encode(text) == model.encode(text or "")
+        assert len(table) < 20

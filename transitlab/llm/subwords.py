@@ -12,12 +12,15 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 from sentencepiece import SentencePieceProcessor
 
 from transitlab.llm.tables import quoted
@@ -29,6 +32,7 @@ WORD = re.compile(f"[ {MARKER}]+[^ {MARKER}]*+")
 TABLE_BYTES = 64 * 2**20
 #: What a word and its ids take besides their content.
 ENTRY_BYTES = 300
+BATCH_ROWS = 256
 
 
 def words_stand_alone(model: SentencePieceProcessor) -> bool:
@@ -37,28 +41,26 @@ def words_stand_alone(model: SentencePieceProcessor) -> bool:
     return not any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece in pieces) and model.normalize(" a  b ") == f"{MARKER * 2}a{MARKER * 2}b{MARKER}"
 
 
-class WordTable:
-    """The ids of every distinct marked word met so far."""
+class WordTable(dict[str, list[int]]):
+    """The ids of every distinct marked word met so far; a new one is segmented when it is looked up."""
 
     def __init__(self, model: SentencePieceProcessor):
         self.model = model
-        # a lone marker ends a text; by itself the library takes it for no text at all
-        lone = np.array(model.encode("a ")[len(model.encode("a")) :], np.int32)
-        self.lone = {" ": lone, MARKER: lone}
-        self.ids = dict(self.lone)
         self.bytes = 0
 
-    def encode(self, text: str | None) -> np.ndarray:
+    def __missing__(self, word: str) -> list[int]:
+        # the library puts a first marker back, except where nothing follows it
+        ids = self.model.encode(word[1:]) if len(word) > 1 else self.model.encode("a ")[len(self.model.encode("a")) :]
+        self[word] = ids
+        self.bytes += ENTRY_BYTES + 4 * len(word) + 40 * len(ids)
+        return ids
+
+    def encode(self, text: str | None) -> list[int]:
         """The ids of a whole text."""
-        words = WORD.findall(" " + text) if text else []
         if self.bytes > TABLE_BYTES:
-            self.ids, self.bytes = dict(self.lone), 0
-        if new := list(set(words).difference(self.ids)):
-            # the library puts the first marker back
-            encoded = self.model.encode([word[1:] for word in new], num_threads=1)
-            self.ids |= zip(new, (np.array(ids, np.int32) for ids in encoded))
-            self.bytes += sum(ENTRY_BYTES + 2 * len(word) for word in new)
-        return np.concatenate([self.ids[word] for word in words]) if words else np.zeros(0, np.int32)
+            self.clear()
+            self.bytes = 0
+        return list(chain.from_iterable(map(self.__getitem__, WORD.findall(" " + text)))) if text else []
 
 
 @lru_cache(2)
@@ -84,18 +86,22 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", ids_c
     if not words_stand_alone(_model(SparkFiles.get(name))):
         raise ValueError(f"{model_file} has pieces that cross words, or changes spaces")
 
-    # both in one function, so that a task needs one Python process
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    new = {ids_col: pa.list_(pa.int32())} | ({} if decoded_col is None else {decoded_col: pa.string()})
+    kept = docs.select(*(F.col(quoted(c)) for c in docs.columns if c not in new), F.col(quoted(text_col)).cast("string").alias("_text"))
+    schema = T.StructType([*kept.drop("_text").schema, *(T.StructField(c, from_arrow_type(t)) for c, t in new.items())])
+
+    def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(SparkFiles.get(name))
         table = WordTable(model)
         for part in parts:
-            ids = [table.encode(None if pd.isna(text) else text) for text in part]
-            texts = None if decoded_col is None else [model.decode(own.tolist()) for own in ids]
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(texts, range(len(ids)), dtype=object)})
-
-    found = docs.withColumn("_encoded", encode(F.col(quoted(text_col)).cast("string"))).withColumn(ids_col, F.col("_encoded.ids"))
-    return (found if decoded_col is None else found.withColumn(decoded_col, F.col("_encoded.decoded"))).drop("_encoded")
+            # the ids take more room than the texts, so they go out in smaller batches
+            for rows in (part.slice(at, BATCH_ROWS) for at in range(0, len(part), BATCH_ROWS)):
+                ids = [table.encode(text.as_py()) for text in rows["_text"]]
+                made = [ids] if decoded_col is None else [ids, [model.decode(own) for own in ids]]
+                columns = rows.drop_columns("_text").columns + [pa.array(c, t) for c, t in zip(made, new.values())]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return kept.mapInArrow(encode, schema)
 
 
 def decode_ids(docs: DataFrame, model_file: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
