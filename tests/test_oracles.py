@@ -6,6 +6,7 @@ from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark, s
 from transitlab.plans import cleaning_jobs as cj
 from transitlab.plans import model_jobs as mj
 from transitlab.plans import profile_jobs as pj
+from transitlab.plans import star_jobs as sj
 from transitlab.plans import vetting_jobs as vj
 
 CASES = [
@@ -38,6 +39,10 @@ CASES = [
     (vj.join_vetting_labels, vj.JOIN_VETTING_LABELS_SQL),
     (vj.latest_vetting_disposition, vj.LATEST_VETTING_DISPOSITION_SQL),
     (vj.apply_vetting_updates, vj.APPLY_VETTING_UPDATES_SQL),
+    (vj.disposition_history, vj.DISPOSITION_HISTORY_SQL),
+    (vj.catalogue_changes, vj.CATALOGUE_CHANGES_SQL),
+    (sj.nearest_catalogue_star, sj.NEAREST_CATALOGUE_STAR_SQL),
+    (sj.star_verdict_at_arrival, sj.STAR_VERDICT_AT_ARRIVAL_SQL),
 ]
 
 
