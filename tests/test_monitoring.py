@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from transitlab.operators.evaluation import area_under_roc
 from transitlab.operators.features import random_split
-from transitlab.operators.profiling import approx_cardinality, key_duplicate_report
+from transitlab.operators.profiling import approx_cardinality, exact_quantiles, key_duplicate_report
 from transitlab.operators.training import fit_grid
 from transitlab.plans import cleaning, model_jobs, monitoring_jobs, vetting_jobs
 from transitlab.session import new_run_dir
@@ -52,6 +52,28 @@ def test_label_separation_matches_single_columns(spark, sf001):
         assert found[name] == pytest.approx(((a > b) + 0.5 * (a == b)).mean())
 
 
+def test_small_deviations_and_missing_classes(spark):
+    folder = new_run_dir(spark, "small-tables")
+    rows = [(i, 5.0 + 1e-9 * (i % 7), float(i), 1.0, "CONFIRMED") for i in range(50)]
+    spark.createDataFrame(rows, "rowid int, a double, b double, c double, koi_disposition string").write.parquet(f"{folder}/koi_cleaned.parquet")
+    found = {(r.feature_a, r.feature_b): r.correlation for r in monitoring_jobs.feature_correlations(spark, folder).collect()}
+    assert found["a", "b"] == pytest.approx(np.corrcoef([i % 7 for i in range(50)], range(50))[0, 1], abs=1e-4)
+    assert found["a", "c"] is None and found["b", "c"] is None
+    for name, kept in (("one-class", 50), ("empty", 0)):
+        spark.createDataFrame(rows, "rowid int, a double, b double, c double, koi_disposition string").limit(kept).write.parquet(f"{folder}/{name}/koi_cumulative.parquet")
+        areas = monitoring_jobs.label_separation_per_column(spark, f"{folder}/{name}").collect()
+        assert {(r.column, r.auc) for r in areas} == {("a", None), ("b", None), ("c", None)}
+
+
+def test_exact_quantiles(spark):
+    values = {"a": [7, 7, 7, -90, 1_000_000, 3], None: [5], "b": list(range(0, 5000, 3)), "none": [None]}
+    rows = spark.createDataFrame([(g, v) for g, own in values.items() for v in own], "g string, v long")
+    shares = {"low": 0.0, "mid": 0.5, "high": 0.99}
+    got = {r.g: (r.low, r.mid, r.high) for r in exact_quantiles(rows, ["g"], "v", shares, 100).collect()}
+    del values["none"]
+    assert got == {g: tuple(sorted(own)[max(0, int(np.ceil(q * len(own))) - 1)] for q in shares.values()) for g, own in values.items()}
+
+
 def test_repaired_labels(spark):
     given = [" false  positive ", "Candidate", "CONFIRMED", "maybe", "", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(given)], "rowid int, koi_disposition string")

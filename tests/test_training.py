@@ -1,10 +1,12 @@
 """Training checks: optimality conditions of the L1 fit, tuning choices, reloaded models."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from tests.helpers import scale_dir
-from transitlab.operators.training import fit_lasso_logistic, n_nonzero
+from transitlab.operators.training import fit_lasso_logistic, model_report, n_nonzero
 from transitlab.plans import model_jobs as mj
 from transitlab.plans.training import first_best, prepare, scale, train, tune
 from transitlab.session import new_run_dir
@@ -54,6 +56,40 @@ def test_largest_penalty_gives_log_odds_intercept(spark, sf001):
     assert path["intercept"] == pytest.approx(np.log(share / (1 - share)), abs=1e-4)
 
 
+def test_assembled_vectors_hold_every_feature_in_table_order(spark, sf001, cleaned):
+    features = [c for c in cleaned.columns if c not in ("rowid", "koi_disposition")]
+    assert len(features) == 28
+    got = mj.assemble_feature_vectors(spark, sf001)
+    vector = next(c for c in got.columns if dict(got.dtypes)[c] == "array<double>")
+    want = Counter((r.rowid, float(r.koi_disposition == "FALSE POSITIVE"), tuple(float(r[c]) for c in features)) for r in cleaned.collect())
+    assert Counter((r.rowid, r.label, tuple(r[vector])) for r in got.collect()) == want
+
+
+@pytest.mark.parametrize("reg_param,log10", [(0.01, -2.0), (0.0, None)])
+def test_report_tells_the_fitted_model(spark, cleaned, reg_param, log10):
+    data = prepare(cleaned)
+    _, scaled = scale(data, "train")
+    try:
+        model = fit_lasso_logistic(scaled, reg_param)
+    finally:
+        scaled.unpersist()
+    report = {r.term: r.value for r in model_report(spark, model, data.features).collect()}
+    want = {"intercept": model.intercept, "reg_param": reg_param, "log10_reg_param": log10}
+    assert report == want | {f"coef:{f}": w for f, w in zip(data.features, model.coefficients.toArray())}
+
+
+def test_tuned_report_is_that_of_the_best_penalty(spark, sf001, cleaned):
+    report = {r.term: r.value for r in mj.tuned_model_report(spark, sf001, reg_params=[0.3, 0.001]).collect()}
+    assert report["reg_param"] == 0.001 and report["log10_reg_param"] == pytest.approx(-3) and len(report) == 31
+    data = prepare(cleaned)
+    _, scaled = scale(data, "train")
+    try:
+        model = fit_lasso_logistic(scaled.filter(data.is_train()), 0.001)
+    finally:
+        scaled.unpersist()
+    assert [report[f"coef:{f}"] for f in data.features] == pytest.approx(list(model.coefficients), abs=1e-6)
+
+
 def test_first_best_takes_the_first_maximum():
     assert first_best([0.5, 0.9, 0.9, None]) == 1
     assert first_best([None, float("nan"), 0.1]) == 2

@@ -10,6 +10,8 @@ other, since each task combines its copies before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -267,3 +269,27 @@ def key_duplicate_report(df: DataFrame, key: str) -> DataFrame:
     versions = df.select(col(key).alias(key), _digest(df).alias("_digest")).groupBy(col(key), "_digest").agg(F.count(F.lit(1)).alias("_copies"))
     counted = versions.groupBy(col(key)).agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
     return counted.filter(F.col("n_rows") >= 2).select(col(key), "n_rows", "n_versions", (F.col("n_versions") > 1).alias("conflicting"))
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, quantiles: dict[str, float], bin_width: int) -> DataFrame:
+    """Values that occur at the given shares of each group, as columns named by ``quantiles``.
+
+    ``value`` is an integer; nulls are left out, and a group of nulls gives none. Rows are counted per bin of
+    ``bin_width``, and only the bins that hold a wanted value are counted by single values. No task
+    gathers a group's values, only its bins and the values of one bin.
+    """
+    groups = [col(c) for c in group_cols]
+    binned = df.where(col(value).isNotNull()).select(*groups, col(value).alias("_value"), F.floor(col(value) / bin_width).alias("_bin"))
+    own = Window.partitionBy(*groups)
+    up_to = own.orderBy("_bin")
+    bins = binned.groupBy(*groups, "_bin").agg(F.count("*").alias("_n"))
+    bins = bins.select(*groups, "_bin", "_n", F.sum("_n").over(up_to).alias("_upto"), F.sum("_n").over(own).alias("_all"))
+    wanted = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.lit(share).alias("share")) for name, share in quantiles.items()]))
+    bins = bins.select("*", wanted.alias("_q")).withColumn("_rank", F.greatest(F.ceil(F.col("_q.share") * F.col("_all")), F.lit(1)))
+    bins = bins.where((F.col("_rank") <= F.col("_upto")) & (F.col("_rank") > F.col("_upto") - F.col("_n")))
+    bins = bins.select(*[c.alias(f"_g{i}") for i, c in enumerate(groups)], F.col("_bin").alias("_b"), F.col("_q.name").alias("_name"), (F.col("_rank") - F.col("_upto") + F.col("_n")).alias("_in_bin"))
+    same = reduce(and_, [c.eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(groups)], F.col("_bin") == F.col("_b"))
+    single = binned.join(bins, same).groupBy(*groups, "_name", "_in_bin", "_value").agg(F.count("*").alias("_n"))
+    single = single.withColumn("_upto", F.sum("_n").over(Window.partitionBy(*groups, "_name").orderBy("_value")))
+    found = single.where((F.col("_in_bin") <= F.col("_upto")) & (F.col("_in_bin") > F.col("_upto") - F.col("_n")))
+    return found.groupBy(*groups).agg(*[F.max(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in quantiles])

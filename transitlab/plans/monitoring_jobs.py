@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlab.functions.columns import col, field_types, is_numeric
 from transitlab.functions.expressions import CANDIDATE, binary_label
 from transitlab.operators.cleaning import exclude_value
 from transitlab.operators.evaluation import area_under_roc
+from transitlab.operators.features import fit_scaler
+from transitlab.operators.profiling import exact_quantiles
+from transitlab.operators.timelines import with_previous
+from transitlab.operators.vetting import decisions_at
 from transitlab.plans.catalogue import ARRIVALS, CLEANED, KEY, LABEL, RAW_CATALOGUE, VETTING
 from transitlab.plans.model_jobs import model_inputs
 from transitlab.session import new_run_dir
@@ -49,16 +53,16 @@ def profile_vetting_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     Percentiles are exact: delays that occur.
     """
     vetted = F.unix_date(col("koi_vet_date").cast("date")).cast("bigint") * int(DAY * 1e6)
-    delay = (_micros("received_at") - vetted) / (DAY * 1e6)
-    rows = read_table(spark, data_dir, VETTING).select("koi_disp_prov", LABEL, delay.alias("days"))
-    return rows.groupBy("koi_disp_prov", LABEL).agg(
-        F.count(F.lit(1)).alias("count"),
-        F.min("days").alias("min_days"),
-        F.avg("days").alias("mean_days"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").alias("median_days"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY days)").alias("p99_days"),
-        F.max("days").alias("max_days"),
-    )
+    groups = ["koi_disp_prov", LABEL]
+    rows = read_table(spark, data_dir, VETTING).select(*groups, (_micros("received_at") - vetted).alias("delay"))
+    summary = rows.groupBy(*groups).agg(F.count(F.lit(1)).alias("count"), *[f("delay").alias(f"_{f.__name__}") for f in (F.min, F.avg, F.max)])
+    # bins of one hour
+    quantiles = exact_quantiles(rows, groups, "delay", {"_median": 0.5, "_p99": 0.99}, 3_600_000_000)
+    quantiles = quantiles.withColumnsRenamed({c: f"_of_{c}" for c in groups})
+    same = [col(c).eqNullSafe(col(f"_of_{c}")) for c in groups]
+    names = {"_min": "min_days", "_avg": "mean_days", "_median": "median_days", "_p99": "p99_days", "_max": "max_days"}
+    days = [(F.col(c) / (DAY * 1e6)).alias(name) for c, name in names.items()]
+    return summary.join(quantiles, same[0] & same[1], "left").select(*groups, "count", *days)
 
 
 def vetting_reversal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,19 +70,12 @@ def vetting_reversal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Decisions of one instant count as one, without a disposition if they disagree.
     """
-    value = F.coalesce(F.concat(F.lit("="), col(LABEL)), F.lit(""))
-    decisions = read_table(spark, data_dir, VETTING).groupBy(KEY, "received_at")
-    decisions = decisions.agg(F.min(value).alias("low"), F.max(value).alias("high"))
-    agreed = F.when((F.col("low") == F.col("high")) & (F.col("low") != ""), F.substring("low", 2, 2**31 - 1))
-    order = Window.partitionBy(KEY).orderBy("received_at")
-    at = _micros("received_at")
-    pairs = decisions.select(KEY, "received_at", agreed.alias("value"), at.alias("at")).select(
-        F.col("value").alias("previous_disposition"),
-        F.lead("value").over(order).alias("next_disposition"),
-        ((F.lead("at").over(order) - F.col("at")) / (DAY * 1e6)).alias("days"),
-    )
-    counted = pairs.where("days IS NOT NULL").groupBy("previous_disposition", "next_disposition")
-    return counted.agg(F.count(F.lit(1)).alias("count"), F.avg("days").alias("mean_days"))
+    decisions = decisions_at(read_table(spark, data_dir, VETTING), KEY, LABEL, "received_at")
+    decisions = decisions.select(KEY, col(LABEL).alias("value"), _micros("received_at").alias("at"))
+    pairs = with_previous(decisions, KEY, ["at"], F.struct("value", "at")).where("previous IS NOT NULL")
+    counted = pairs.groupBy(F.col("previous.value").alias("previous_disposition"), F.col("value").alias("next_disposition"))
+    days = (F.col("at") - F.col("previous.at")) / (DAY * 1e6)
+    return counted.agg(F.count(F.lit(1)).alias("count"), F.avg(days).alias("mean_days"))
 
 
 def _moments(df: DataFrame, columns: list[str], prefix: str) -> DataFrame:
@@ -110,20 +107,25 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation of every pair of features, null where one of them is constant.
 
-    One pass sums the products of all pairs; the driver gets a matrix of the features alone.
+    One pass sums the products of all pairs; the driver gets a matrix of the features alone. The
+    features are standardised first, since very small deviations would pass for none.
     """
     cleaned = read_table(spark, data_dir, CLEANED)
     features = [c for c in cleaned.columns if c not in (KEY, LABEL)]
     vectors = VectorAssembler(inputCols=features, outputCol="v").transform(cleaned.select(*[col(c) for c in features])).select("v")
     pairs = [(a, b) for a in range(len(features)) for b in range(a + 1, len(features))]
-    matrix = Correlation.corr(vectors, "v").first()[0].toArray() if len(vectors.take(2)) == 2 else None
+    enough = len(vectors.take(2)) == 2
+    matrix = Correlation.corr(fit_scaler(vectors, "v", "scaled").transform(vectors), "scaled").first()[0].toArray() if enough else None
     values = [None if matrix is None or matrix[a, b] != matrix[a, b] else float(matrix[a, b]) for a, b in pairs]
     rows = [(features[a], features[b], value) for (a, b), value in zip(pairs, values)]
     return spark.createDataFrame(rows, "feature_a string, feature_b string, correlation double")
 
 
 def label_separation_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The area under the ROC curve of every numeric column alone; near 0 or 1, it gives the label away."""
+    """The area under the ROC curve of every numeric column alone; near 0 or 1, it gives the label away.
+
+    Without rows of both classes there is no area, and every column's is null.
+    """
     decided = exclude_value(read_table(spark, data_dir, RAW_CATALOGUE), LABEL, CANDIDATE)
     types = field_types(decided)
     names = [c for c in decided.columns if c != KEY and is_numeric(types[c])]
@@ -134,7 +136,8 @@ def label_separation_per_column(spark: SparkSession, data_dir: str) -> DataFrame
 
     values = F.array(*[F.struct(F.lit(c).alias("column"), filled(c).alias("value")) for c in names])
     rows = decided.select(binary_label(LABEL).alias("label"), F.inline(values))
-    return area_under_roc(rows, "value", "label", group_cols=["column"])
+    areas = area_under_roc(rows, "value", "label", group_cols=["column"])
+    return spark.createDataFrame([(c,) for c in names], "column string").join(areas, "column", "left")
 
 
 def repair_labels(catalogue: DataFrame) -> DataFrame:
