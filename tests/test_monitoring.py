@@ -14,7 +14,6 @@ from transitlab.operators.training import fit_grid
 from transitlab.plans import cleaning, model_jobs, monitoring_jobs, vetting_jobs
 from transitlab.session import new_run_dir
 from transitlab.sources.csv import read_csv, write_csv
-from transitlab.streaming.keyed_table import read_keyed_table, upsert_writer
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -170,13 +169,3 @@ def test_few_copies_are_cached_while_tuning(spark):
     watcher.join()
     scaled.unpersist()
     assert 1 <= most[0] <= 3
-
-
-def test_new_query_replaces_older_rows(spark):
-    table = f"{new_run_dir(spark, 'keyed')}/t"
-    old = upsert_writer(table)
-    old(spark.createDataFrame([(1, "old"), (2, "only")], "k int, v string"), 7)
-    new = upsert_writer(table)
-    for _ in range(2):  # a replayed batch changes nothing
-        new(spark.createDataFrame([(1, "new")], "k int, v string"), 0)
-    assert sorted(map(tuple, read_keyed_table(spark, table, ["k"]).collect())) == [(1, "new"), (2, "only")]

@@ -2,21 +2,23 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from transitlab.operators.cleaning import add_error_bounds, fill_numeric_nulls
 from transitlab.operators.vetting import latest_decisions
 from transitlab.session import new_run_dir
 from transitlab.streaming.jobs import (
+    arrivals_per_day_stream,
     clean_arrivals_stream,
     latest_vetting_stream,
     read_stream,
     star_arrival_counts_stream,
     start_append,
-    start_upsert,
+    start_running_result,
     vetting_disposition_counts_stream,
 )
-from transitlab.streaming.keyed_table import current_changes, read_keyed_table, upsert_writer
+from transitlab.streaming.results import read_result, result_writer
 
 ARRIVAL_SCHEMA = (
     "rowid bigint, kepid bigint, kepoi_name string, observed_at timestamp, arrived_at timestamp, "
@@ -39,7 +41,7 @@ def _arrivals(spark):
     return spark.createDataFrame(rows, ARRIVAL_SCHEMA)
 
 
-def _two_runs(spark, first, second, build, keys=None):
+def _two_runs(spark, first, second, build, start=start_append):
     run = new_run_dir(spark, "test-stream")
     source, sink, checkpoint = f"{run}/source", f"{run}/sink", f"{run}/checkpoint"
     first.write.parquet(source)
@@ -47,8 +49,7 @@ def _two_runs(spark, first, second, build, keys=None):
         if step == 1:
             second.write.mode("append").parquet(source)
         stream = build(read_stream(spark, source, first.schema, max_files_per_trigger=1))
-        query = start_upsert(stream, sink, checkpoint, keys, snapshot_every=2) if keys else start_append(stream, sink, checkpoint)
-        query.awaitTermination()
+        start(stream, sink, checkpoint).awaitTermination()
     return sink
 
 
@@ -75,8 +76,8 @@ def test_clean_arrivals_survives_a_restart(spark):
 
 def test_star_counts_count_copies_once(spark):
     first, second = _split(_arrivals(spark))
-    sink = _two_runs(spark, first, second, star_arrival_counts_stream, ["kepid"])
-    got = {r.kepid: r.n_candidates for r in read_keyed_table(spark, sink, ["kepid"]).collect()}
+    sink = _two_runs(spark, first, second, star_arrival_counts_stream, start_running_result)
+    got = {r.kepid: r.n_candidates for r in read_result(spark, sink).collect()}
     assert got == {10: 2, 11: 1, 12: 1}
 
 
@@ -91,34 +92,40 @@ def test_latest_vetting_stream_equals_batch_with_late_rows(spark):
         [(1, "CONFIRMED", t1), (2, "FALSE POSITIVE", t2), (3, "CONFIRMED", t2), (2, "FALSE POSITIVE", t2)],
         early.schema,
     )
-    sink = _two_runs(spark, early, late, latest_vetting_stream, ["rowid"])
-    got = {r.rowid: (r.koi_disposition, r.conflicting) for r in read_keyed_table(spark, sink, ["rowid"]).collect()}
+    sink = _two_runs(spark, early, late, latest_vetting_stream, start_running_result)
+    got = {r.rowid: (r.koi_disposition, r.conflicting) for r in read_result(spark, sink).collect()}
     want = {r.rowid: (r.koi_disposition, r.conflicting) for r in latest_decisions(early.unionByName(late)).collect()}
     assert got == want == {1: ("FALSE POSITIVE", False), 2: ("FALSE POSITIVE", False), 3: (None, True)}
 
-    counts_sink = _two_runs(spark, early, late, vetting_disposition_counts_stream, ["koi_disposition"])
-    counts = {r.koi_disposition: r["count"] for r in read_keyed_table(spark, counts_sink, ["koi_disposition"]).collect()}
+    counts_sink = _two_runs(spark, early, late, vetting_disposition_counts_stream, start_running_result)
+    counts = {r.koi_disposition: r["count"] for r in read_result(spark, counts_sink).collect()}
     assert counts == {"FALSE POSITIVE": 3, "CONFIRMED": 3, None: 1}
 
 
-def test_reads_take_the_last_snapshot_and_later_changes(spark):
-    table = f"{new_run_dir(spark, 'snapshots')}/t"
+def test_arrivals_per_day_with_late_ones(spark):
+    # Made-up arrivals for the test: day 0 closes 7 days after its end.
+    t, day = dt.datetime(2019, 1, 1), dt.timedelta(days=1)
+    rows = [(1, t, t + day), (2, t + day / 2, t + 8 * day - dt.timedelta(microseconds=1)), (3, t, t + 8 * day), (4, t + 3 * day, t + 30 * day)]
+    schema = "rowid bigint, observed_at timestamp, arrived_at timestamp"
+    first, second = spark.createDataFrame(rows[2:], schema), spark.createDataFrame(rows, schema)
+    sink = _two_runs(spark, first, second, arrivals_per_day_stream, start_running_result)
+    got = sorted(map(tuple, read_result(spark, sink).collect()))
+    assert got == [(dt.date(2019, 1, 1), 2, 1), (dt.date(2019, 1, 4), 0, 1)]
 
-    def rows(*values):
-        return spark.createDataFrame(values, "k int, v string")
+
+def test_readers_take_the_last_finished_result(spark):
+    path = f"{new_run_dir(spark, 'results')}/t"
 
     def state():
-        return sorted(map(tuple, read_keyed_table(spark, table, ["k"]).collect()))
-
-    write = upsert_writer(table, ["k"], snapshot_every=3)
-    for batch in range(8):
-        write(rows((1, f"a{batch}"), (10 + batch, "once")), batch)
-    once = [(10 + batch, "once") for batch in range(8)]
-    assert state() == [(1, "a7"), *once]
-    # the snapshot after batch 5 has 7 keys, and batches 6 and 7 changed 2 each
-    assert current_changes(spark, table).count() == 11
-
-    write(rows((1, "a7"), (17, "once")), 7)  # replayed
-    assert state() == [(1, "a7"), *once]
-    upsert_writer(table, ["k"], snapshot_every=3)(rows((1, "new")), 0)  # a new checkpoint counts from 0
-    assert state() == [(1, "new"), *once]
+        return sorted(r.k for r in read_result(spark, path).collect())
+
+    with pytest.raises(FileNotFoundError):
+        read_result(spark, path)
+    write = result_writer(path)
+    for batch in range(12):
+        write(spark.range(batch).toDF("k"), batch)
+    assert state() == list(range(11))
+    result_writer(path)(spark.range(3).toDF("k"), 0)  # a new checkpoint counts from 0
+    assert state() == [0, 1, 2]
+    spark.range(9).toDF("k").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/9-unfinished")
+    assert state() == [0, 1, 2]

@@ -9,7 +9,7 @@ runs continuously, polling every ``interval``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -25,7 +25,7 @@ from transitlab.operators.training import pipeline_margin, pipeline_probability
 from transitlab.operators.vetting import latest_decision_aggregates, resolve_latest
 from transitlab.plans.catalogue import ARRIVAL_IDS, KEY, LABEL, RADIUS_RATIO
 from transitlab.plans.model_jobs import model_inputs
-from transitlab.streaming.keyed_table import upsert_writer
+from transitlab.streaming.results import result_writer
 
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -91,20 +91,12 @@ def start_append(
     return _start(writer, trigger_available_now, interval).start(sink_dir)
 
 
-def start_upsert(
-    stream: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    keys: Sequence[str],
-    trigger_available_now: bool = True,
-    interval: str = "30 seconds",
-    snapshot_every: int = 100,
+def start_running_result(
+    stream: DataFrame, result_dir: str, checkpoint_dir: str, trigger_available_now: bool = True, interval: str = "30 seconds"
 ) -> StreamingQuery:
-    """Write an aggregated stream's changed keys into the table at ``table_dir``, with a snapshot every so many batches."""
+    """Write an aggregated stream's whole result to a new folder under ``result_dir`` after each batch."""
     _keep_state_on_disk(stream.sparkSession)
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        upsert_writer(table_dir, keys, snapshot_every)
-    )
+    writer = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(result_writer(result_dir))
     return _start(writer, trigger_available_now, interval).start()
 
 
@@ -136,3 +128,18 @@ def star_arrival_counts_stream(arrivals: DataFrame) -> DataFrame:
         F.min("observed_at").alias("first_observed"),
         F.max("arrived_at").alias("last_arrived"),
     )
+
+
+def arrivals_per_day_stream(arrivals: DataFrame, closes_after_days: int = 7) -> DataFrame:
+    """Running count of distinct arrivals per UTC day of observation: ``n_on_time`` and ``n_late``.
+
+    A day closes so many days after its end; whatever arrives at that instant or later is late. Only an
+    arrival's own two times decide, so neither the order of the files nor a restart matters.
+    """
+    day_micros = 86_400_000_000
+    day = F.floor(F.unix_micros("observed_at") / day_micros)
+    late = F.unix_micros("arrived_at") >= (day + 1 + closes_after_days) * day_micros
+    unique = arrivals.dropDuplicates([KEY])
+    return unique.groupBy(F.date_from_unix_date(day.cast("int")).alias("observed_day")).agg(
+        F.count_if(~late).alias("n_on_time"), F.count_if(late).alias("n_late")
+    )
