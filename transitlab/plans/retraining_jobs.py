@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -36,15 +37,20 @@ def compare_models(models: dict[str, PipelineModel], rows: DataFrame) -> DataFra
     return counts.join(areas, "model").select("model", "n_test", "test_auc", "test_accuracy")
 
 
-def retrain_and_promote_model(spark: SparkSession, data_dir: str, reg_params: Sequence[float] | None = None) -> DataFrame:
-    """Retrain on labels that vetting has updated; the new model replaces the saved one only if it ranks better.
+@dataclass
+class Contest:
+    """A saved model, one retrained on newer labels, and the latter's test rows."""
 
-    The champion is trained on the cleaned table and saved. The challenger is trained on the
-    catalogue with the latest vetting decisions, cleaned to the same columns. Both score the
-    challenger's test rows. On equal areas under the ROC curve the champion stays, and its saved
-    files are left alone.
-    """
-    run_dir = new_run_dir(spark, "retrain")
+    saved: str
+    challenger: PipelineModel
+    test_rows: DataFrame
+
+    def models(self) -> dict[str, PipelineModel]:
+        return {"champion": load_model(self.saved), "challenger": self.challenger}
+
+
+def retrain(spark: SparkSession, data_dir: str, run_dir: str, reg_params: Sequence[float] | None = None) -> Contest:
+    """Train and save the champion on the cleaned table, and the challenger on labels that vetting has updated."""
     saved = f"{run_dir}/model"
     cleaned = read_table(spark, data_dir, CLEANED)
     train(cleaned, reg_params=reg_params, model_path=saved)
@@ -55,14 +61,25 @@ def retrain_and_promote_model(spark: SparkSession, data_dir: str, reg_params: Se
     relabelled = read_parquet(spark, f"{run_dir}/relabelled")
     challenger = train(relabelled, reg_params=reg_params).model
     data = prepare(relabelled)
+    return Contest(saved, challenger, data.base.filter(data.is_test()))
 
-    models = {"champion": load_model(saved), "challenger": challenger}
-    write_parquet(compare_models(models, data.base.filter(data.is_test())), f"{run_dir}/comparison")
+
+def retrain_and_promote_model(spark: SparkSession, data_dir: str, reg_params: Sequence[float] | None = None) -> DataFrame:
+    """Retrain on labels that vetting has updated; the new model replaces the saved one only if it ranks better.
+
+    The champion is trained on the cleaned table and saved. The challenger is trained on the
+    catalogue with the latest vetting decisions, cleaned to the same columns. Both score the
+    challenger's test rows. On equal areas under the ROC curve the champion stays, and its saved
+    files are left alone.
+    """
+    run_dir = new_run_dir(spark, "retrain")
+    contest = retrain(spark, data_dir, run_dir, reg_params)
+    write_parquet(compare_models(contest.models(), contest.test_rows), f"{run_dir}/comparison")
     compared = read_parquet(spark, f"{run_dir}/comparison")
     areas = {r["model"]: r["test_auc"] for r in compared.collect()}
     better = areas.get("challenger") is not None and (areas["champion"] is None or areas["challenger"] > areas["champion"])
     if better:
-        save_model(challenger, saved, overwrite=True)
+        save_model(contest.challenger, contest.saved, overwrite=True)
     return compared.withColumn("promoted", F.col("model") == F.lit("challenger" if better else "champion"))
 
 
