@@ -1,16 +1,22 @@
-"""Jobs that relate new arrivals to what is known about the stars of the catalogue."""
+"""Jobs that relate new and undecided objects to what is known about others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlab.functions.columns import col
+from transitlab.functions.expressions import CANDIDATE, FALSE_POSITIVE
+from transitlab.operators.neighbours import nearest_neighbours
 from transitlab.operators.sky import nearest_positions
 from transitlab.operators.timelines import as_of_join
 from transitlab.operators.vetting import decisions_at
-from transitlab.plans.catalogue import ARRIVALS, KEY, LABEL, RAW_CATALOGUE, VETTING
+from transitlab.plans.catalogue import ARRIVALS, CLEANED, KEY, LABEL, RAW_CATALOGUE, VETTING
+from transitlab.plans.model_jobs import model_inputs
 from transitlab.sources.parquet import read_table
 
+CONFIRMED = "CONFIRMED"
+
 NEAREST_CATALOGUE_STAR_SQL = """
 WITH a AS (SELECT DISTINCT rowid, ra, dec FROM koi_arrivals), s AS (SELECT DISTINCT kepid, ra, dec FROM koi_cumulative),
      d AS (SELECT rowid, kepid, degrees(2 * asin(sqrt(pow(sin(radians(a.dec - s.dec) / 2), 2)
@@ -50,3 +56,21 @@ def star_verdict_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = decisions_at(read_table(spark, data_dir, VETTING).join(stars, KEY), "kepid", LABEL, "received_at")
     found = as_of_join(arrivals, verdicts, "kepid", "arrived_at", "received_at")
     return found.select(KEY, "kepid", "arrived_at", LABEL, "received_at", "conflicting").fillna({"conflicting": False})
+
+
+def unusual_candidates(spark: SparkSession, data_dir: str, cells: int = 12) -> DataFrame:
+    """How far each undecided candidate is from the most similar decided object, which is named.
+
+    The farther, the less the classifier has to go by. Features are those of the training table, with
+    missing values as 0, in units of their deviation over the decided rows.
+    """
+    features = [c for c in read_table(spark, data_dir, CLEANED).columns if c not in (KEY, LABEL)]
+    catalogue = read_table(spark, data_dir, RAW_CATALOGUE)
+    prepared = model_inputs(catalogue.where(col(LABEL).isin(CANDIDATE, CONFIRMED, FALSE_POSITIVE)), [KEY, LABEL], features)
+    decided = prepared.where(col(LABEL) != CANDIDATE)
+    deviations = decided.agg(*[F.stddev_samp(col(c)).alias(c) for c in features]).first()
+    values = F.array(*[col(c).cast("double") / deviations[c] for c in features if deviations[c]]).alias("values")
+    candidates = prepared.where(col(LABEL) == CANDIDATE).select(col(KEY).alias("key"), values)
+    found = nearest_neighbours(candidates, decided.select(col(KEY).alias("key"), values), cells)
+    found = found.select(F.col("key").alias(KEY), F.col("nearest").alias("nearest_rowid"), "distance")
+    return candidates.select(F.col("key").alias(KEY)).distinct().join(found, KEY, "left")
