@@ -242,6 +242,15 @@ def test_a_few_hundred_labels_justify_cutoffs(spark, make):
     assert {r.id: int(r.kept) for r in verdicts.collect()} == dict(labels)
 
 
+def test_many_languages_without_labels(spark, make):
+    # made-up languages; only one has labelled good documents
+    good = [(i, " ".join(words(i, 60)), None, "en") for i in range(400)]
+    bad = [(5000 + i, " ".join(w + "$$$" for w in words(i, 60)), None, f"lang{i}") for i in range(1500)] + [(9000, " ".join(["x$$$"] + [w + "$$$" for w in words(1, 60)]), None, "en")]
+    labels = spark.createDataFrame([(i, 1) for i, *_ in good] + [(5000 + i, 0) for i in range(100)], "doc_id bigint, quality int")
+    verdicts = {r.id: r.kept for r in quality_rules.quality_verdicts(make(good + bad), labels).collect()}
+    assert all(verdicts[i] for i, *_ in good) and all(verdicts[5000 + i] for i in range(1500)) and not verdicts[9000]
+
+
 def test_cutoffs_spare_good_documents(spark, make):
     good = [(i, " ".join(words(i, 60)), None, "en") for i in range(1500)]
     bad = [(5000 + i, " ".join(w + "$$$" for w in words(i, 60)), None, "en") for i in range(50)]
@@ -266,16 +275,46 @@ def test_licenses(make):
         2: "SPDX-License-Identifier: BSD-3-Clause",
         3: "Licensed under CC BY-NC 4.0.",
         4: "submit licenses to the general assembly",
-        5: "All rights reserved",
+        5: "All rights reserved. Proprietary and confidential.",
+        6: "All rights reserved",
     }
     rows = [*texts.items(), *((10 + i, t) for i, t in enumerate(odd_texts()))]
     got = {r.doc_id: r.license_scan for r in licenses.scan_licenses(make(rows)).collect()}
-    assert [got[i].labels for i in texts] == [["apache"], ["gpl", "lgpl", "mit"], ["bsd"], ["cc-by-nc"], [], ["proprietary"]]
+    assert [got[i].labels for i in texts] == [["apache"], ["gpl", "lgpl", "mit"], ["bsd"], ["cc-by-nc"], [], ["proprietary"], []]
     assert [(p.start, p.label) for p in got[1].places] == [(3, "gpl"), (8, "mit"), (10, "mit")]
     assert got[10].n_words == 0 and got[14].n_words == 3 and got[15].n_words == 30_000 and got[13].score == 0
     assert len(licenses.rules()) > 200
 
 
+def test_usual_notices_get_their_own_label_only(make):
+    notices = {
+        "apache": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "bsd": "All rights reserved. Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "gpl": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "boost": "Distributed under the Boost Software License, Version 1.0.",
+        "epl": "This program is made available under the terms of the Eclipse Public License 2.0",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+        "zlib": "This software is provided 'as-is', without any express or implied warranty.",
+        "cc-by-sa": "This work is licensed under CC BY-SA 4.0",
+        "cc0": "SPDX-License-Identifier: CC0-1.0",
+        "cddl": "subject to the License under the Common Development and Distribution License",
+        "eupl": "Licensed under the EUPL, Version 1.2",
+        "ofl": "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+        "postgresql": "released under the PostgreSQL License",
+        "wtfpl": "licensed under the WTFPL version 2",
+        "artistic": "distributed under the terms of the Artistic License 2.0",
+    }
+    short = {"agpl": "Licensed under the GNU AGPL v3", "lgpl": "Licensed under the GNU LGPL", "gpl": "released under the GNU GPL v2"}
+    # the phrase "general public license" counts for the GPL wherever it stands
+    long = {name: f"under the terms of the GNU {kind} General Public License" for name, kind in (("agpl", "Affero"), ("lgpl", "Lesser"))}
+    cases = [({k}, v) for k, v in [*notices.items(), *short.items()]] + [({k, "gpl"}, v) for k, v in long.items()]
+    got = {r.doc_id: set(r.license_scan.labels) for r in licenses.scan_licenses(make([(i, t) for i, (_, t) in enumerate(cases)])).collect()}
+    assert [(got[i], text) for i, (_, text) in enumerate(cases)] == cases
+
+
 # personal data
 
 

@@ -21,7 +21,7 @@ from transitlab.llm.tables import quoted
 #: Licence families: label, words of which each of its names has one, the names as patterns over lower-case words.
 FAMILIES = {
     "afl": ("afl academic", "afl|academic free"),
-    "agpl": ("agpl agplv3 affero", "agpl|agplv3|(?:gnu )?affero(?: general public)?"),
+    "agpl": ("agpl agplv3 affero", "(?:gnu )?(?:agpl|agpl ?v3|affero(?: general public)?)"),
     "apache": ("apache asl", "apache|apache software|asl"),
     "apsl": ("apsl apple", "apsl|apple public source"),
     "artistic": ("artistic", "artistic|perl artistic"),
@@ -46,11 +46,11 @@ FAMILIES = {
     "epl": ("epl eclipse", "epl|eclipse public"),
     "eupl": ("eupl european", "eupl|european union public"),
     "gfdl": ("gfdl documentation", "gfdl|(?:gnu )?free documentation"),
-    "gpl": ("gpl gplv2 gplv3 gnu general", "gpl|gplv2|gplv3|gnu|(?:gnu )?general public"),
+    "gpl": ("gpl gplv2 gplv3 general", "(?:gnu )?(?:gpl|gpl ?v[23]|general public)"),
     "hippocratic": ("hippocratic", "hippocratic"),
     "ipl": ("ipl ibm", "ipl|ibm public"),
     "isc": ("isc", "isc"),
-    "lgpl": ("lgpl lgplv3 general", "lgpl|lgplv3|(?:gnu )?(?:lesser|library) general public"),
+    "lgpl": ("lgpl lgplv2 lgplv3 general", "(?:gnu )?(?:lgpl|lgpl ?v[23]|(?:lesser|library) general public)"),
     "lppl": ("lppl latex", "lppl|latex project public"),
     "mit": ("mit expat x11", "mit|expat|x11"),
     "mpl": ("mpl mozilla", "mpl|mozilla public"),
@@ -94,7 +94,14 @@ SENTENCES = (
     ("lgpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl", "mozilla", "this source code form is subject to the terms of the mozilla public license"),
-    ("proprietary", "rights", "all rights reserved"),
+    ("lgpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu library general public license"),
+    ("agpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("isc", "permission", "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"),
+    ("busl", "production", "to make non production use of the licensed work"),
+    ("epl", "eclipse", "made available under the terms of the eclipse public license"),
+    ("mpl", "contents", "the contents of this file are subject to the mozilla public license"),
+    ("proprietary", "confidential", "proprietary and confidential|confidential and proprietary"),
+    ("proprietary", "unauthorized", "unauthori[sz]ed (?:copying|use|distribution) of this (?:file|software|document)"),
     ("public-domain", "domain", "public domain (?:dedication|work|mark|software)|(?:dedicated|placed|released) (?:in)?to the public domain"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
     ("zlib", "warranty", "this software is provided as is without any express or implied warranty"),

@@ -135,7 +135,6 @@ def fit_cutoffs(
     good_col: str = "quality",
     most_rejected: float = 0.02,
     error: float = 0.05,
-    most_strata: int = 1000,
 ) -> dict[tuple[str | None, str], float]:
     """The cutoff for each (stratum, measure), where one is safe.
 
@@ -150,13 +149,17 @@ def fit_cutoffs(
     held = measured.where(~base_failed()).join(known, F.col(quoted(id_col)) == F.col("_known_id"), "left")
     held = held.select(F.col(quoted(stratum_col)).cast("string").alias("stratum"), F.col("_good").alias("good"), *levels)
     cells = written(held.groupBy("stratum", "good", *CUTOFFS).agg(F.count("*").alias("n")), "documents-by-cutoffs")
-    if cells.select("stratum").distinct().count() > most_strata:
-        raise ValueError(f"there are over {most_strata} strata")
+    # strata with too few good documents can't have cutoffs; they count together, for the order of others
+    enough = cells.where("good = 1").groupBy(F.col("stratum").alias("_of")).agg(F.sum("n").alias("_good"))
+    enough = enough.where(F.col("_good") >= math.log(error) / math.log(1 - most_rejected)).select("_of", F.lit(True).alias("_enough"))
+    cells = cells.join(enough, F.col("stratum").eqNullSafe(F.col("_of")), "left")
+    kept = F.coalesce(F.col("_enough"), F.lit(False))
+    cells = cells.where(kept | (F.col("good") == 0)).groupBy(kept.alias("tested"), F.when(kept, F.col("stratum")).alias("stratum"), "good", *CUTOFFS)
+    cells = cells.agg(F.sum("n").alias("n"))
     strata: dict = defaultdict(lambda: {1: {}, 0: {}, None: {}})
-    for stratum, good, *exceeded, n in cells.collect():
-        strata[stratum][good][tuple(exceeded)] = n
-    # with fewer good documents, no rule could pass
-    tested = {s: own for s, own in strata.items() if binomial_tail(0, sum(own[1].values()), most_rejected) <= error}
+    for is_tested, stratum, good, *exceeded, n in cells.collect():
+        strata[is_tested, stratum][good][tuple(exceeded)] = n
+    tested = {s: own for (is_tested, s), own in strata.items() if is_tested}
     bad: Counter = sum((Counter(own[0]) for own in strata.values()), Counter())
     cutoffs = {}
     for stratum, own in tested.items():
