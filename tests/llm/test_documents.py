@@ -136,14 +136,24 @@ def test_one_more_shard_takes_rows_only_into_itself():
 
 
 def test_schedule_deviates_by_less_than_a_block():
-    for weights in ({"a": 5, "b": 3, "c": 1}, {"a": 0.9, **{f"s{i}": 0.01 for i in range(10)}}, {None: 1}):
-        share = mixing.slots_per_cycle(weights, 100)
-        assert sum(share.values()) == 100
-        taken = Counter()
-        for source, block, release, deadline, slot in mixing.fair_cycle(share):
-            assert release <= slot < deadline and block == taken[source]
-            taken[source] += 1
-            assert all(abs(taken[s] - n * (slot + 1) / 100) < 1 for s, n in share.items())
+    for blocks in ([50, 30, 10], [900, *[10] * 10], [1], [1] * 5000, [9999, 1], [7, 11, 13, 4, 1, 1]):
+        total = sum(blocks)
+        source = np.repeat(np.arange(len(blocks)), blocks)
+        slots = mixing.fair_slots(blocks)
+        assert sorted(slots) == list(range(total))
+        for i, n in enumerate(blocks):
+            own, k = slots[source == i], np.arange(n)
+            # block k runs between its release and its deadline, which keeps the source within one block
+            assert (own >= k * total // n).all() and (own < -(-(k + 1) * total // n)).all()
+
+
+def test_small_weights_and_many_sources(make):
+    rows = [(i, "word " * 20, "large") for i in range(20_000)] + [(-1, "word " * 20, "small"), (-2, "word " * 20, "small")]
+    got = mixing.mix_sources(make(rows), {"large": 0.9999, "small": 0.0001}, block_bytes=2000).collect()
+    assert Counter(r.source for r in got) == {"large": 20_000, "small": 2} and {round(r.share, 6) for r in got} == {0.9999, 0.0001}
+    many = mixing.mix_sources(make([(i, "word", f"source {i % 5000}") for i in range(10_000)])).collect()
+    assert sorted(r.doc_id for r in many) == list(range(10_000)) and len({r.slot for r in many}) == 5000
+    assert mixing.mix_sources(make(rows), {"large": 1, "small": 1}, most_slots=50).agg({"slot": "max"}).first()[0] <= 52
 
 
 def test_mixture_keeps_every_document_and_the_weights(make):
@@ -162,7 +172,10 @@ def test_mixture_keeps_every_document_and_the_weights(make):
 def test_few_documents_are_not_repeated_without_end(make):
     docs = make([(i, "word " * 20, "large") for i in range(2000)] + [(-1, "word", "tiny")])
     options = {"weights": {"large": 1, "tiny": 1}, "block_bytes": 500}
-    uses = Counter(r.doc_id for r in mixing.mix_sources(docs, **options).collect())
+    mixed = mixing.mix_sources(docs, **options).collect()
+    tiny = next(r for r in mixed if r.doc_id == -1)
+    assert tiny.target_share == 0.5 and tiny.share == 16 * 20 / (16 * 20 + 2000 * 116)
+    uses = Counter(r.doc_id for r in mixed)
     assert uses.pop(-1) == 16 and set(uses.values()) == {1} and len(uses) == 2000
     assert Counter(r.doc_id for r in mixing.mix_sources(docs, **options, most_epochs=1).collect())[-1] == 1
 

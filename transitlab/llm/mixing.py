@@ -1,65 +1,65 @@
 """Mixing of sources to target weights by proportionate-fair scheduling.
 
 Every source's documents are cut into blocks of about equal size, and the mixture is a sequence
-of slots that each take one block. Block k of a source with weight w is released at slot k / w
-and due by slot (k + 1) / w; every slot takes, of the released blocks, the one that is due
-first. All deadlines are met, so at any point each source has had its weight's share of the
-slots to within one block.
+of slots that each take one block. Block k of a source with n of N slots is released at slot
+k * N / n and due by slot (k + 1) * N / n; every slot takes, of the released blocks, the one that
+is due first. All deadlines are met, so at any point each source has had its share of the slots to
+within one block.
 
 A source that is used up before the others starts over, so the mixture holds every document at
-least once and keeps to the weights up to its end. Only a source that would be repeated too often
-ends early, and its slots stay empty: a handful of documents can't fill a share of a large corpus.
+least once and keeps to the weights up to its end. A handful of documents can't fill a large share
+of a corpus without being repeated beyond reason; such a source gets the share that it can fill,
+and the others divide the rest by their weights. Every row states both shares.
 
-Weights are rounded to whole slots of a cycle, after which the schedule repeats. Only one cycle
-is computed, whatever the size of the corpus; a document's slot follows from its block.
+Amounts follow from the exact weights: where they ask for less than a whole block, the block is
+smaller. The schedule has a bounded number of slots, as blocks grow with a very large corpus.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlab.llm.tables import quoted
+from transitlab.llm.tables import quoted, written
 
-#: Columns that the operator adds; input columns of these names are replaced.
-PLACE = ("epoch", "block", "release", "deadline", "slot")
+#: Columns that the operator adds, with their types; input columns of these names are replaced.
+PLACE = {
+    "epoch": "int",
+    "block": "bigint",
+    "release": "bigint",
+    "deadline": "bigint",
+    "slot": "bigint",
+    "target_share": "double",
+    "share": "double",
+}
 
 
-def slots_per_cycle(weights: Mapping[str | None, float], cycle: int) -> dict[str | None, int]:
-    """Whole slots for every source, summing to ``cycle``: largest remainders, at least one each."""
-    if not weights or min(weights.values()) <= 0 or len(weights) > cycle:
-        raise ValueError(f"from 1 to {cycle} sources are needed, with weights above 0")
-    total, spare = sum(weights.values()), cycle - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[: cycle - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
+def fair_slots(blocks: Sequence[int]) -> np.ndarray:
+    """The slot of every block, earliest deadline first; ``blocks`` has each source's number of them.
 
-def fair_cycle(slots: Mapping[str | None, int]) -> list[tuple[str | None, int, int, int, int]]:
-    """One cycle of the schedule: (source, block, release, deadline, slot), earliest deadline first."""
-    cycle = sum(slots.values())
-    blocks = [
-        (k * cycle // n, -(-(k + 1) * cycle // n), i, source, k)
-        for i, (source, n) in enumerate(slots.items())
-        for k in range(n)
-    ]
-    blocks.sort(key=lambda b: b[:3])
-    ready: list[tuple] = []
-    order, following = [], 0
-    for slot in range(cycle):
-        while following < cycle and blocks[following][0] <= slot:
-            release, deadline, i, source, k = blocks[following]
-            heapq.heappush(ready, (deadline, i, k, source, release))
-            following += 1
-        deadline, _, k, source, release = heapq.heappop(ready)
-        order.append((source, k, release, deadline, slot))
-    return order
+    The blocks of the first source come first in the result, in order, then those of the second.
+    """
+    total = sum(blocks)
+    first = [0, *accumulate(blocks)]
+    slots = np.zeros(total, np.int64)
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]  # each source's next block, by its release
+    ready: list[tuple[int, int, int]] = []  # released ones, by deadline
+    for slot in range(total):
+        while waiting and waiting[0][0] <= slot:
+            _, i, k = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(k + 1) * total // blocks[i]), i, k))
+        _, i, k = heapq.heappop(ready)
+        slots[first[i] + k] = slot
+        if k + 1 < blocks[i]:
+            heapq.heappush(waiting, ((k + 1) * total // blocks[i], i, k + 1))
+    return slots
 
 
 def source_sizes(docs: DataFrame, source: str, text: str, most: int) -> dict[str | None, int]:
@@ -68,7 +68,7 @@ def source_sizes(docs: DataFrame, source: str, text: str, most: int) -> dict[str
     sizes = docs.groupBy(F.col(quoted(source)).cast("string").alias("source")).agg(F.sum(size.cast("bigint")).alias("bytes"))
     rows = sizes.limit(most + 1).collect()
     if len(rows) > most:
-        raise ValueError(f"there are over {most} sources; group them or raise the cycle's length")
+        raise ValueError(f"there are over {most} sources; group them")
     return {r.source: r.bytes for r in sorted(rows, key=lambda r: (r.source is None, r.source or ""))}
 
 
@@ -77,6 +77,15 @@ def tempered_weights(sizes: Mapping[str | None, int], exponent: float) -> dict[s
     return {source: size**exponent for source, size in sizes.items()}
 
 
+def uses_of_sources(sizes: Mapping[str | None, int], weights: Mapping[str | None, float], most_epochs: int) -> dict[str | None, float]:
+    """How many times each source is used, at least 1 and at most ``most_epochs``.
+
+    The source that is largest for its weight is used once, and the others as their weights say.
+    """
+    longest = max(size / weights[s] for s, size in sizes.items())
+    return {s: min(max(1.0, longest * weights[s] / size), float(most_epochs)) for s, size in sizes.items()}
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -85,62 +94,68 @@ def mix_sources(
     source_col: str = "source",
     text_col: str = "text",
     block_bytes: int = 2**16,
-    cycle: int = 1000,
+    most_slots: int = 2**18,
+    most_sources: int = 100_000,
     seed: int = 0,
     most_epochs: int = 16,
 ) -> DataFrame:
     """``docs`` in mixed order, with the target share of every source at any point.
 
     Without ``weights``, they are the sources' sizes to the power ``exponent``. Sources without a
-    given weight are an error, as are more sources than a ``cycle`` has slots; a null source is
-    one of its own. A seeded hash of the id assigns documents to blocks of about ``block_bytes``.
-    No document is used more than ``most_epochs`` times.
-
-    Adds ``epoch`` (0 for a document's first use), ``block``, ``release``, ``deadline`` and
-    ``slot``, and replaces input columns of these names. The rows are sorted by slot. Repeated
-    rows stay repeated; null and empty texts count 16 bytes; an empty table gives an empty one.
+    given weight are an error, as are more than ``most_sources``; a null source is one of its own.
+    Blocks have about ``block_bytes``, or more where the mixture would have over ``most_slots`` of
+    them, not counting one for each source. A seeded hash assigns documents to blocks. No document
+    is used more than ``most_epochs`` times.
+
+    Adds ``epoch`` (0 for a document's first use), ``block``, ``release``, ``deadline``, ``slot``,
+    ``target_share`` (the source's weight, of all) and ``share`` (what it has of the mixture's
+    bytes; another figure than the target only where a source would be used too often), and
+    replaces input columns of these names. The rows are sorted by slot. Repeated rows stay
+    repeated; null and empty texts count 16 bytes; an empty table gives an empty one.
     """
-    sizes = source_sizes(docs, source_col, text_col, cycle)
+    sizes = source_sizes(docs, source_col, text_col, most_sources)
     kept = docs.select(*[F.col(quoted(c)) for c in docs.columns if c.lower() not in PLACE])
-    added = {"epoch": "int", "block": "bigint", "release": "bigint", "deadline": "bigint", "slot": "bigint"}
     if not sizes:
-        return kept.withColumns({c: F.lit(None).cast(t) for c, t in added.items()})
-    weights = tempered_weights(sizes, exponent) if weights is None else {s: w for s, w in weights.items() if s in sizes}
+        return kept.withColumns({c: F.lit(None).cast(t) for c, t in PLACE.items()})
+    weights = tempered_weights(sizes, exponent) if weights is None else weights
     if missing := [s for s in sizes if s not in weights]:
         raise ValueError(f"no weight is given for the sources {missing}")
-    share = slots_per_cycle(weights, cycle)
-    pattern = fair_cycle(share)
-    slot_of = {(source, k): slot for source, k, _, _, slot in pattern}
-    blocks = {s: max(1, math.ceil(size / block_bytes)) for s, size in sizes.items()}
-    length = 1 + max((n - 1) // share[s] * cycle + slot_of[s, (n - 1) % share[s]] for s, n in blocks.items())
-
-    names = {s: i for i, s in enumerate(share)}
-    turns = [[slot_of[s, k] for k in range(share[s])] for s in share]
-
-    def by_source(values: list[int]):
-        return F.element_at(F.array(*[F.lit(v).cast("bigint") for v in values]), F.col("_source") + 1)
-
-    number = F.coalesce(*[F.when(F.col(quoted(source_col)).cast("string").eqNullSafe(F.lit(s)), i) for s, i in names.items()])
-    numbered = kept.withColumn("_source", number)
-    numbered = numbered.withColumns({"_share": by_source([share[s] for s in share]), "_blocks": by_source([blocks[s] for s in share])})
-    own = F.pmod(F.xxhash64(F.col(quoted(id_col)), F.lit(seed)), F.col("_blocks"))
-    # the last use of a block lies within the whole cycles that the mixture spans
-    uses = F.floor((F.lit(-(-length // cycle)) * F.col("_share") - 1 - F.col("_own")) / F.col("_blocks")).cast("int")
-    last = F.least(F.greatest(uses, F.lit(0)), F.lit(most_epochs - 1))
-    used = numbered.withColumn("_own", own).withColumn("epoch", F.explode(F.sequence(F.lit(0), last)))
-    used = used.withColumn("block", F.col("_own") + F.col("epoch") * F.col("_blocks"))
-    turn = F.element_at(F.element_at(_nested(turns), F.col("_source") + 1), (F.col("block") % F.col("_share") + 1).cast("int"))
-    placed = used.withColumns(
+    if low := [s for s in sizes if not 0 < weights[s] < math.inf]:
+        raise ValueError(f"the weights of the sources {low} aren't above 0")
+    uses = uses_of_sources(sizes, weights, most_epochs)
+    amounts = [size * uses[s] for s, size in sizes.items()]
+    block = max(block_bytes, sum(amounts) / most_slots)
+    blocks = [math.ceil(amount / block) for amount in amounts]
+    slots, total = fair_slots(blocks), sum(blocks)
+
+    spark, weight = docs.sparkSession, sum(weights[s] for s in sizes)
+    sources = pa.table(
         {
-            "release": F.expr(f"block * {cycle} div _share"),
-            "deadline": F.expr(f"((block + 1) * {cycle} + _share - 1) div _share"),
-            "slot": F.expr(f"block div _share * {cycle}") + turn,
+            "_of": pa.array(sizes, pa.string()),
+            "_uses": pa.array(uses.values(), pa.float64()),
+            "_blocks": pa.array(blocks, pa.int64()),
+            "_first": pa.array([0, *accumulate(blocks)][:-1], pa.int64()),
+            "target_share": pa.array([weights[s] / weight for s in sizes], pa.float64()),
+            "share": pa.array([amount / sum(amounts) for amount in amounts], pa.float64()),
         }
     )
-    placed = placed.where(F.col("slot") < length).drop("_source", "_share", "_blocks", "_own")
-    return placed.repartitionByRange("slot", F.xxhash64(F.col(quoted(id_col)))).sortWithinPartitions("slot", F.xxhash64(F.col(quoted(id_col))))
-
-
-def _nested(values: list[list[int]]):
-    """A constant array of arrays; it has one number for each slot of a cycle."""
-    return F.from_json(F.lit(str(values)), "array<array<bigint>>")
+    # both tables are bounded: a row for each source, and one for each slot
+    sources = F.broadcast(written(spark.createDataFrame(sources), "mixed-sources"))
+    schedule = F.broadcast(written(spark.createDataFrame(pa.table({"_block": np.arange(total), "slot": slots})), "mixing-schedule"))
+
+    order = F.xxhash64(F.col(quoted(id_col)), F.col(quoted(text_col)), F.lit(seed))
+    placed = kept.join(sources, F.col(quoted(source_col)).cast("string").eqNullSafe(F.col("_of")))
+    # a document's place in one use of its source, from 0 to 1
+    placed = placed.withColumn("_order", order).withColumn("_at", F.shiftrightunsigned("_order", 11) / F.lit(2.0**53))
+    placed = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), (F.ceil(F.col("_uses") - F.col("_at")) - 1).cast("int"))))
+    own = F.floor((F.col("epoch") + F.col("_at")) / F.col("_uses") * F.col("_blocks"))
+    placed = placed.withColumn("block", F.least(own, F.col("_blocks") - 1))
+    placed = placed.withColumns(
+        {
+            "release": F.expr(f"block * {total} div _blocks"),
+            "deadline": F.expr(f"((block + 1) * {total} + _blocks - 1) div _blocks"),
+            "_block": F.col("_first") + F.col("block"),
+        }
+    )
+    placed = placed.join(schedule, "_block").repartitionByRange("slot", "_order").sortWithinPartitions("slot", "_order")
+    return placed.select(*[F.col(quoted(c)) for c in kept.columns], *PLACE)
