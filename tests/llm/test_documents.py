@@ -397,13 +397,39 @@ def test_disclosing_terms_equal_brute_force(make, monkeypatch):
 # toxicity
 
 
+# the abusive words are made up for the tests
+ABUSE = {"insult": ["blorp", "snerd", "gronk", "twerb"], "threat": ["zarn", "kreel", "vosh", "drulk"]}
+
+
+def abusive_rows(n):
+    """Every fourth text holds two words of abuse, of one kind."""
+    kinds = list(ABUSE.values())
+    return [(i, " ".join([*words(i, 40), *(random.Random(i).sample(kinds[i // 4 % 2], 2) if i % 4 == 0 else [])])) for i in range(n)]
+
+
 def test_chain_on_held_out_documents(spark, make):
-    terms = [t for own in toxicity.CATEGORY_TERMS.values() for t in own]
-    rows = [(i, " ".join([*words(i, 40), *([terms[i // 4 % len(terms)]] if i % 4 == 0 else [])])) for i in range(1600)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(1200)] + [(5000, 1), (1, None)], "doc_id bigint, toxic int")
-    docs = make(rows + [(2000 + i, t) for i, t in enumerate(odd_texts())] + [(None, "idiot")])
+    docs = make(abusive_rows(1600) + [(2000 + i, t) for i, t in enumerate(odd_texts())] + [(None, "blorp snerd")])
     got = {r.id: r for r in toxicity.score_toxicity(docs, labels).collect()}
     unseen = range(1200, 1600)
     assert sum(got[i].toxic == (i % 4 == 0) for i in unseen) / len(unseen) > 0.97
-    assert got[None].p_insult > got[None].p_contempt and not got[2000].toxic
+    assert got[None].toxic and not got[2000].toxic
+    # the two kinds are told apart without labels of their own
+    first = [got[i].p_kind_1 > got[i].p_kind_2 for i in unseen if i % 4 == 0]
+    assert abs(sum(x == (i % 2 == 0) for i, x in enumerate(first)) / len(first) - 0.5) > 0.45
     assert toxicity.score_toxicity(docs, labels.limit(0)).where("toxic IS NULL").count() == len(got)
+
+
+def test_chain_of_given_categories(spark, make):
+    rows = [(i, int(i % 8 == 0), int(i % 8 == 4), int(i % 4 == 0)) for i in range(1200)]
+    labels = spark.createDataFrame(rows, "doc_id bigint, insult int, threat int, toxic int")
+    got = toxicity.score_toxicity(make(abusive_rows(1600)), labels, label_cols=["insult", "threat", "toxic"])
+    assert got.columns == ["id", "p_insult", "p_threat", "p_toxic", "toxic"]
+    unseen = [r for r in got.collect() if r.id >= 1200]
+    for share, expected in (("p_insult", 0), ("p_threat", 4)):
+        assert sum((r[share] > 0.5) == (r.id % 8 == expected) for r in unseen) / len(unseen) > 0.97
+
+
+def test_without_toxic_documents_there_are_no_kinds():
+    rows = [np.arange(5), np.zeros(0, np.int64)]
+    assert not toxicity.kinds_of_toxicity(rows, np.zeros(2), 2, 64).any()

@@ -4,6 +4,9 @@ The categories are predicted one after another. Each model reads the words of a
 probabilities of the categories before it, so "toxic" can build on "insult". For training, those
 probabilities come from models that haven't seen the document (out-of-fold): a model's opinion of
 its own training rows would be too sure for the next one to rely on.
+
+The categories are the given labels. Where there is a single label, the documents that have it are
+first grouped by the words that give them away, and these kinds come before it in the chain.
 """
 
 from __future__ import annotations
@@ -20,11 +23,6 @@ from pyspark.sql import functions as F
 
 from transitlab.llm.tables import quoted
 
-#: Terms that tell which kind of toxicity a document labelled as toxic shows.
-CATEGORY_TERMS = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-}
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -95,14 +93,13 @@ class ToxicityChain:
 
 
 def fit_chain(
-    texts: Sequence[str | None], labels: np.ndarray, categories: Sequence[str], folds: int = 3, dimensions: int = 2**18, penalty: float = 0.001
+    rows: list[np.ndarray], labels: np.ndarray, categories: Sequence[str], dimensions: int, folds: int = 3, penalty: float = 0.001
 ) -> ToxicityChain:
-    """Fit a model for each column of ``labels`` (0 or 1), in this order.
+    """Fit a model for each column of ``labels`` (0 or 1), in this order; ``rows`` are the texts' ``features``.
 
     Row i is in fold i modulo ``folds``. Later models are trained with the probabilities that
     models of the other folds give a row.
     """
-    rows = [features(text, dimensions) for text in texts]
     fold = np.arange(len(rows)) % folds
     earlier = np.zeros((len(rows), 0))
     models = []
@@ -118,11 +115,32 @@ def fit_chain(
     return ToxicityChain(list(categories), models, dimensions)
 
 
-def category_labels(texts: Sequence[str | None], toxic: np.ndarray) -> np.ndarray:
-    """0 or 1 for each category of ``CATEGORY_TERMS`` (toxic, with one of its terms), then the label itself."""
-    words = [set(WORD.findall((text or "").lower())) for text in texts]
-    found = [[not words_of.isdisjoint(terms) for words_of in words] for terms in CATEGORY_TERMS.values()]
-    return np.column_stack([np.array(f, float) * toxic for f in found] + [toxic])
+def kinds_of_toxicity(rows: list[np.ndarray], toxic: np.ndarray, kinds: int, dimensions: int, most_words: int = 100) -> np.ndarray:
+    """0 or 1 for each row and kind: the toxic rows, grouped by the telling words that they hold.
+
+    Telling words are those with the largest weights in a linear model of the label. The groups
+    come from k-means on the words' weights, and the largest is first. Rows that aren't toxic, or
+    hold no telling word, are of no kind.
+    """
+    found = np.zeros((len(rows), kinds))
+    weights = fit_linear(rows, np.zeros((len(rows), 0)), toxic, dimensions, 0.001).words
+    telling = np.argsort(-weights, kind="stable")[:most_words]
+    telling = telling[weights[telling] > 0]
+    held = np.array([np.isin(telling, row) for row in rows]).reshape(len(rows), len(telling)) * weights[telling]
+    some = np.flatnonzero((toxic > 0) & held.any(axis=1))
+    if not len(some):
+        return found
+    own = held[some] / np.linalg.norm(held[some], axis=1, keepdims=True)
+    centres = own[:1]
+    while len(centres) < kinds:  # the row that is least like the centres so far
+        centres = np.vstack([centres, own[np.argmin((own @ centres.T).max(axis=1))]])
+    for _ in range(20):
+        nearest = np.argmax(own @ centres.T, axis=1)
+        sums = np.array([own[nearest == k].sum(axis=0) if (nearest == k).any() else centres[k] for k in range(kinds)])
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    place = np.argsort(np.argsort(-np.bincount(nearest, minlength=kinds), kind="stable"))
+    found[some, place[nearest]] = 1
+    return found
 
 
 def score_toxicity(
@@ -130,29 +148,46 @@ def score_toxicity(
     labels: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    toxic_col: str = "toxic",
+    label_cols: Sequence[str] = ("toxic",),
+    kinds: int = 2,
     threshold: float = 0.5,
     most_training_rows: int = 10_000,
+    dimensions: int = 2**18,
     **training,
 ) -> DataFrame:
-    """Every document row with its category probabilities: ``id``, ``p_<category>``..., ``p_toxic``, ``toxic``.
+    """Every document row with its category probabilities: ``id``, ``p_<category>``..., ``toxic``.
+
+    ``labels`` has a column of 0 and 1 for each category; the chain takes them in the order of
+    ``label_cols``, of which the last is toxicity as a whole. If it is the only one, ``kinds`` kinds
+    of toxicity are formed from the labelled documents and come first, as ``p_kind_1`` and so on.
+    ``toxic`` is true where the last category's probability is ``threshold`` or more.
 
     The chain is fitted on at most ``most_training_rows`` labelled documents, those with the
-    smallest hashes of their ids: first the categories of ``CATEGORY_TERMS``, then the label.
-    ``toxic`` is true from ``threshold`` on. Null and empty texts have no words and get the base
-    rates; repeated rows are scored alike; without labelled documents all probabilities are null.
-    ``training`` goes to ``fit_chain``; other columns are ignored.
+    smallest hashes of their ids; only their distinct words, hashed to ``dimensions`` numbers, leave
+    the executors. Labels with a null are left out. Null and empty texts have no words and get the
+    base rates; repeated rows are scored alike; without labelled documents all probabilities are
+    null. ``training`` goes to ``fit_chain``; other columns are ignored.
     """
-    names = [f"p_{c}" for c in (*CATEGORY_TERMS, "toxic")]
+    kinds = kinds if len(label_cols) == 1 else 0
+    names = [f"p_{c}" for c in (*[f"kind_{k + 1}" for k in range(kinds)], *label_cols)]
     texts = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text_col)).cast("string").alias("text"))
-    known = labels.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(toxic_col)).cast("double").alias("label")).dropna()
-    drawn = known.groupBy("id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("id", F.lit(7)), "id").limit(most_training_rows)
-    sample = texts.join(F.broadcast(drawn), "id").dropDuplicates(["id"]).orderBy(F.xxhash64("id")).select("text", "label").collect()
+
+    @F.pandas_udf("array<bigint>")
+    def hashed_words(part: pd.Series) -> pd.Series:
+        return pd.Series([features(text, dimensions) for text in part], dtype=object)
+
+    given = [F.col(quoted(c)).cast("double").alias(f"label_{i}") for i, c in enumerate(label_cols)]
+    known = labels.select(F.col(quoted(id_col)).alias("id"), *given).dropna().groupBy("id")
+    known = known.agg(F.array(*[F.max(f"label_{i}") for i in range(len(label_cols))]).alias("labels"))
+    drawn = known.orderBy(F.xxhash64("id", F.lit(7)), "id").limit(most_training_rows)
+    sample = texts.join(F.broadcast(drawn), "id").select("id", "labels", hashed_words("text").alias("words"))
+    sample = sample.groupBy("id").agg(F.max("labels").alias("labels"), F.max("words").alias("words")).orderBy(F.xxhash64("id"), "id").collect()
     if not sample:
         return texts.select("id", *[F.lit(None).cast("double").alias(n) for n in names], F.lit(None).cast("boolean").alias("toxic"))
-    own = [r.text for r in sample]
-    chain = fit_chain(own, category_labels(own, np.array([r.label for r in sample])), names, **training)
-    sent = docs.sparkSession.sparkContext.broadcast(chain)
+    rows, known_labels = [np.array(r.words, np.int64) for r in sample], np.array([r.labels for r in sample])
+    if kinds:
+        known_labels = np.column_stack([kinds_of_toxicity(rows, known_labels[:, 0], kinds, dimensions), known_labels])
+    sent = docs.sparkSession.sparkContext.broadcast(fit_chain(rows, known_labels, names, dimensions, **training))
 
     @F.pandas_udf("array<double>")
     def probabilities(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
