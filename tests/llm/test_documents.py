@@ -208,6 +208,31 @@ def test_benchmark_items_are_found(spark, make):
     assert decontamination.find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_moving_windows_equal_windows_counted_anew():
+    rng = np.random.default_rng(5)
+    for kinds, n, span in ((3, 60, 7), (40, 200, 30), (2, 25, 25), (500, 90, 1)):
+        hashes, item = rng.integers(0, kinds, n).astype(np.uint64), rng.integers(0, kinds, span).astype(np.uint64)
+        expected = [(Counter(hashes[i : i + span].tolist()) & Counter(item.tolist())).total() for i in range(n - span + 1)]
+        assert decontamination.shared_weights(hashes, span, *np.unique(item, return_counts=True)).tolist() == expected
+
+
+def test_passages_equal_brute_force():
+    rng = random.Random(4)
+    base = words(50, 30)
+    # many similar items, and texts that repeat them with changes
+    items = [(i, " ".join(w if rng.random() > 0.02 else "other" for w in base)) for i in range(40)]
+    index = decontamination.BenchmarkIndex(items, 5, 64, 0.8)
+    text = " ".join(w if rng.random() > 0.02 else "new" for w in [*words(51, 40), *base * 6, *words(52, 20)])
+    own = decontamination.shingles(decontamination.word_hashes(text), 5)
+    expected = {}
+    for i, item in items:
+        want = Counter(decontamination.shingles(decontamination.word_hashes(item), 5).tolist())
+        shared = [(Counter(own[a : a + 26].tolist()) & want).total() for a in range(len(own) - 25)]
+        if max(shared) / (52 - max(shared)) >= 0.8:
+            expected[i] = (shared.index(max(shared)), max(shared) / (52 - max(shared)))
+    assert {item: (start, weight) for item, start, _, _, weight in index.find(text)} == expected and len(expected) > 5
+
+
 def test_short_and_unspaced_items_are_found(spark, make):
     # questions and texts are made up
     long = "请问下面哪一个城市是这个国家的首都并且位于大河的北岸附近"

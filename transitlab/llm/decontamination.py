@@ -13,7 +13,7 @@ Items of fewer words than a shingle are searched for as they are, by a hash of a
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,10 +58,22 @@ def _ones(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros((1, 64), np.int32), bits.cumsum(0, dtype=np.int32)])
 
 
-def similarity(a: Counter, b: Counter) -> float:
-    """The weight that two sets of shingles share, of all they have; a shingle weighs its number of places."""
-    shared = sum(min(n, b[x]) for x, n in a.items() if x in b)
-    return shared / max(1, a.total() + b.total() - shared)
+def shared_weights(hashes: np.ndarray, span: int, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each window of ``span`` shingles, how many it shares with an item, at most as often as the item has them.
+
+    ``known`` has the item's distinct shingles in order, and ``counts`` how often it has each. A
+    shingle at place p counts in the windows that hold it, but not the ``counts``-th place before
+    p that has the same shingle. Places enter and leave as the window moves; none is counted anew.
+    """
+    which = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    places = np.flatnonzero(known[which] == hashes)
+    places = places[np.argsort(which[places], kind="stable")]  # equal shingles side by side, in order
+    value = which[places]
+    earlier = np.arange(len(places)) - counts[value]
+    full = (earlier >= 0) & (value[np.maximum(earlier, 0)] == value)
+    first = np.maximum(places - span + 1, np.where(full, places[np.maximum(earlier, 0)] + 1, 0))
+    size = len(hashes) + 1
+    return np.cumsum(np.bincount(first, minlength=size) - np.bincount(places + 1, minlength=size))[: len(hashes) - span + 1]
 
 
 class BenchmarkIndex:
@@ -81,7 +93,7 @@ class BenchmarkIndex:
             if len(hashes):
                 self.by_length[len(hashes)].append(len(self.ids))
                 self.ids.append(item)
-                self.weights.append(Counter(hashes.tolist()))
+                self.weights.append(np.unique(hashes, return_counts=True))
                 prints.append(self.simhash(_ones(hashes), np.zeros(1, int), len(hashes))[0])
                 own = np.unique(hashes)
                 known.append(np.stack([own, np.full(len(own), len(hashes), np.uint64)]))
@@ -100,9 +112,9 @@ class BenchmarkIndex:
         set_bits = 2 * (ones[starts + length] - ones[starts]) > length
         return np.packbits(set_bits, axis=1, bitorder="little").view(np.uint64).ravel()
 
-    def candidates(self, prints: np.ndarray, items: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs (window, item) within the radius, found block by block."""
-        near = set()
+    def candidates(self, prints: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """True for each pair (window, item) within the radius, found block by block."""
+        near = np.zeros((len(prints), len(items)), bool)
         for shift, mask in self.blocks:
             keys = prints >> shift & mask
             own = self.prints[items] >> shift & mask
@@ -110,9 +122,9 @@ class BenchmarkIndex:
             low, high = np.searchsorted(own[order], keys), np.searchsorted(own[order], keys, "right")
             window = np.repeat(np.arange(len(prints)), high - low)
             place = np.arange(len(window)) - np.repeat(np.cumsum(high - low) - (high - low), high - low) + np.repeat(low, high - low)
-            item = items[order[place]]
-            close = np.bitwise_count(prints[window] ^ self.prints[item]) <= self.radius
-            near.update(zip(window[close].tolist(), item[close].tolist()))
+            item = order[place]
+            close = np.bitwise_count(prints[window] ^ self.prints[items[item]]) <= self.radius
+            near[window[close], item[close]] = True
         return near
 
     def find(self, text: str | None) -> Iterator[tuple]:
@@ -130,24 +142,29 @@ class BenchmarkIndex:
         lengths = {int(n) for a, b in zip(first, last) for n in self.lengths[a:b]}
         shared = shared[last > first]
         for length in sorted(lengths):
-            items = self.by_length[length]
+            items = np.array(self.by_length[length])
             span = min(length, len(hashes))
             if span < self.least * length:
                 continue
             # windows that hold a shared shingle, a stretch of nearby ones at a time
             breaks = np.flatnonzero(np.diff(shared) >= span) + 1
+            step = max(256, min(4096, 2**22 // len(items)))
             best: dict[int, tuple] = {}
             for part in np.split(shared, breaks):
                 first, last = max(0, part[0] - span + 1), min(part[-1], len(hashes) - span)
-                for at in range(first, last + 1, 4096):
-                    starts = np.arange(at, min(at + 4096, last + 1))
+                for at in range(first, last + 1, step):
+                    starts = np.arange(at, min(at + step, last + 1))
                     near = hashes[at : starts[-1] + span]
                     prints = self.simhash(_ones(near), starts - at, span)
-                    for window, item in sorted(self.candidates(prints, np.array(items))):
-                        weight = similarity(Counter(near[window : window + span].tolist()), self.weights[item])
+                    found = self.candidates(prints, items)
+                    for i in np.flatnonzero(found.any(axis=0)):
+                        item, windows = int(items[i]), np.flatnonzero(found[:, i])
+                        common = shared_weights(near, span, *self.weights[item])[windows]
+                        weight = common.max() / (span + length - common.max())
                         if weight >= self.least and weight > best.get(item, (0,))[0]:
+                            window = windows[np.argmax(common)]
                             distance = int(prints[window] ^ self.prints[item]).bit_count()
-                            best[item] = (weight, at + window, span, distance)
+                            best[item] = (float(weight), at + window, span, distance)
             for item, (weight, start, span, distance) in best.items():
                 yield self.ids[item], int(start), int(span) + self.size - 1, distance, weight
 
