@@ -50,13 +50,15 @@ def fit_linear(
 ) -> LinearModel:
     """Fit by adaptive gradient steps with an absolute (L1) penalty, so that few words count.
 
-    Words in under three of the rows are left out.
+    Words in under three of the rows are left out, and so are those that go with the label too
+    little to outweigh the penalty on their own.
     """
     index, doc = np.concatenate([np.zeros(0, np.int64), *rows]), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    common = np.bincount(index, minlength=dimensions)[index] >= 3
-    used, index = np.unique(index[common], return_inverse=True)
-    doc = doc[common]
     mean = labels.mean() if len(labels) else 0.0
+    pull = np.abs(np.bincount(index, (labels - mean)[doc], dimensions)) / max(1, len(rows))
+    kept = ((np.bincount(index, minlength=dimensions) >= 3) & (pull > penalty))[index]
+    used, index = np.unique(index[kept], return_inverse=True)
+    doc = doc[kept]
     bias = float(np.log((mean + 1e-6) / (1 - mean + 1e-6)))
     weights, size = np.zeros(len(used) + earlier.shape[1]), len(used)
     speed, bias_speed = np.full(len(weights), 1e-12), 1e-12
