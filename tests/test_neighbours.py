@@ -1,9 +1,11 @@
 """Nearest neighbours against all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import scale_dir
+from transitlab.operators import neighbours
 from transitlab.operators.neighbours import nearest_neighbours
 from transitlab.plans.star_jobs import unusual_candidates
 
@@ -37,3 +39,24 @@ def test_few_rows(spark):
     known = spark.createDataFrame([(1, [0.0, 0.0]), (3, [0.0, 3.0]), (3, [5.0, 1.0]), (4, [4.0, 0.0])], rows.schema)
     assert sorted(map(tuple, nearest_neighbours(rows, known).collect())) == [(1, 3, 1.0), (2, 3, pytest.approx(80**0.5))]
     assert nearest_neighbours(rows, known.limit(0)).count() == nearest_neighbours(rows.limit(0), known).count() == 0
+
+
+def test_a_cell_hands_on_one_neighbour_for_each_row():
+    numbers = np.random.default_rng(4)
+    asked, known = numbers.integers(0, 6, (1500, 4)).astype(float), numbers.integers(0, 6, (5000, 4)).astype(float)
+    keys = numbers.permutation(5000)
+    table = lambda names, values: pa.table({"key": names, "values": pa.array(list(values), pa.list_(pa.float32()))})
+    found = neighbours._cell_search()(table(np.arange(1500), asked), table(keys, known)).to_pylist()
+    assert [r["key"] for r in found] == list(range(1500))
+    for r in found:
+        apart = ((known - asked[r["key"]]) ** 2).sum(axis=1)
+        apart[keys == r["key"]] = np.inf
+        assert r["nearest"] == keys[apart == apart.min()].min() and r["distance"] == pytest.approx(apart.min() ** 0.5)
+
+
+def test_divided_cells_give_the_same_neighbours(spark, monkeypatch):
+    rows = spark.range(300).selectExpr("id AS key", "array(rand(1), rand(2)) AS `values`").persist()
+    known = spark.range(200, 700).selectExpr("id AS key", "array(rand(3), rand(4)) AS `values`").persist()
+    whole = sorted(map(tuple, nearest_neighbours(rows, known, cells=99).collect()))
+    monkeypatch.setattr(neighbours, "PART", 7)
+    assert len(whole) == 300 and sorted(map(tuple, nearest_neighbours(rows, known, cells=99).collect())) == whole
