@@ -4,9 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests.helpers import scale_dir
-from transitlab.operators.training import fit_lasso_logistic, model_report, n_nonzero
+from transitlab.operators.training import fit_grid, fit_lasso_logistic, model_report, n_nonzero
 from transitlab.plans import model_jobs as mj
 from transitlab.plans.training import first_best, prepare, scale, train, tune
 from transitlab.session import new_run_dir
@@ -127,3 +129,29 @@ def test_candidate_ranking_is_ordered(spark, sf001):
     assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(-r.probability, r.rowid) for r in rows]
     assert keys == sorted(keys)
+
+
+def _last_job(spark) -> int:
+    spark.sparkContext.setJobGroup("numbered", "numbered")
+    spark.range(1).count()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return max(spark.sparkContext.statusTracker().getJobIdsForGroup("numbered"))
+
+
+def test_a_grid_is_fitted_in_shared_passes(spark):
+    noisy = (F.rand(4) < 1 / (1 + F.exp(-2 * F.col("a") + F.col("b")))).cast("double")
+    rows = spark.range(2000).select(F.randn(1).alias("a"), F.randn(2).alias("b"), F.randn(3).alias("c")).withColumn("label", noisy)
+    rows = rows.select("label", array_to_vector(F.array("a", "b", "c", F.col("a") + F.col("b"))).alias("scaled")).persist()
+    grid = [1e-6, 1e-4, 1e-2, 0.1, 1.0]
+    before = _last_job(spark)
+    fits = fit_grid(rows, grid)
+    assert _last_job(spark) - before < 60
+    collected = rows.collect()
+    for fit, penalty in zip(fits, grid):
+        slopes, slope, weights = _gradient(fit, collected)
+        assert fit.reg_param == penalty and abs(slope) < 1e-6
+        assert np.all(np.abs(slopes) <= penalty + 1e-6)
+        assert np.allclose(slopes[weights != 0], -penalty * np.sign(weights[weights != 0]), atol=1e-6)
+    share = np.mean([r.label for r in collected])
+    assert n_nonzero(fits[-1]) == 0 and fits[-1].intercept == pytest.approx(np.log(share / (1 - share)), abs=1e-6)
+    rows.unpersist()
