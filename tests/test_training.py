@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import scale_dir
 from transitlab.operators.training import fit_grid, fit_lasso_logistic, model_report, n_nonzero
 from transitlab.plans import model_jobs as mj
-from transitlab.plans.training import first_best, prepare, scale, train, tune
+from transitlab.plans.training import evaluate, first_best, prepare, scale, score_pipeline, scoring_pipeline, train, tune
 from transitlab.session import new_run_dir
 from transitlab.sources.parquet import read_table
 
@@ -108,6 +108,20 @@ def test_tuning_picks_the_best_validation_area(cleaned):
     assert tuning.aucs[2] == pytest.approx(0.5) and n_nonzero(tuning.models[2]) == 0
 
 
+def test_test_rows_are_scored_as_by_the_saved_model(spark, cleaned):
+    data = prepare(cleaned)
+    scaler, scaled = scale(data)
+    classifier = fit_lasso_logistic(scaled.filter(data.is_train()), 0.001)
+    auc, confusion = evaluate(classifier, scaled.filter(data.is_test()))
+    scaled.unpersist()
+    scored = score_pipeline(scoring_pipeline(data, scaler, classifier), data.base.filter(data.is_test()), ["label"])
+    rows = scored.collect()
+    assert {(y, p): n for y, p, n in confusion} == Counter((r.label, r.prediction) for r in rows)
+    margins = {y: np.array([r.margin for r in rows if r.label == y]) for y in (0.0, 1.0)}
+    pairs = margins[1.0][:, None] - margins[0.0][None, :]
+    assert auc == pytest.approx(((pairs > 0) + (pairs == 0) / 2).mean(), abs=1e-12)
+
+
 def test_training_job_reports_saves_and_reloads(spark, cleaned):
     path = f"{new_run_dir(spark, 'test-train')}/model"
     run = train(cleaned, reg_params=[1e-3, 1e-2], model_path=path)
