@@ -108,3 +108,11 @@ def test_interval_equals_a_resampled_one(spark):
     turned = mc.compare_areas(scored, "rowid", "challenger", "champion").first()
     assert (turned.difference, turned.lower, turned.upper) == pytest.approx((-got.difference, -got.upper, -got.lower))
     assert tuple(mc.compare_areas(scored.where("label = 1"), "rowid", "champion", "challenger").first())[1:] == (None,) * 5
+
+
+def test_objects_are_drawn_once_for_both_scores(spark, monkeypatch):
+    scored = spark.range(200).selectExpr("id AS rowid", "double(id % 3 = 0) AS label", "rand(1) AS champion", "rand(2) AS challenger")
+    passes, original = [], type(scored).mapInPandas
+    monkeypatch.setattr(type(scored), "mapInPandas", lambda *a, **k: passes.append(1) or original(*a, **k))
+    found = mc.compare_areas(scored, "rowid", "champion", "challenger").first()
+    assert len(passes) == 1 and found.lower < found.difference < found.upper

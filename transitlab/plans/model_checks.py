@@ -136,33 +136,40 @@ def cross_validate_by_star(spark: SparkSession, data_dir: str, reg_param: float
     return counts.join(areas, "fold").select("fold", "n_stars", "n_test", "test_auc", "test_accuracy")
 
 
-def _drawn_areas(scored: DataFrame, key: str, score: str) -> np.ndarray:
-    """The area under the ROC curve of ``score`` for all objects, then for every draw of them.
+def _drawn_areas(scored: DataFrame, key: str, scores: Sequence[str]) -> list[np.ndarray]:
+    """For each of ``scores``, its area under the ROC curve for all objects, then for every draw of them.
 
-    Rows of one class of scores count as ties. Each object is drawn as often as a Poisson number that its key and the draw fix. Tasks sum these
-    up per class of scores, so that only sums are shuffled.
+    Rows of one class of scores count as ties. Each object is drawn as often as a Poisson number that its key and the draw fix, once
+    for all scores. Tasks sum these up per class of scores, so that only sums are shuffled.
     """
-    cuts = np.array(score_buckets(scored.select(score).distinct(), score, CLASSES))
+    cuts = [np.array(score_buckets(scored.select(score).distinct(), score, CLASSES)) for score in scores]
+    starts = np.cumsum([0] + [2 * (len(c) + 1) for c in cuts])
 
     def sums(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        times = np.zeros((2 * (len(cuts) + 1), DRAWS + 1), np.int64)
+        times = np.zeros((starts[-1], DRAWS + 1), np.int64)
         for part in parts:
-            places = 2 * np.searchsorted(cuts, part["score"], side="right") + part["label"].astype(int)
-            for place, seed in zip(places, part["seed"].to_numpy(np.int64).view(np.uint64)):
-                times[place, 0] += 1
-                times[place, 1:] += np.random.default_rng(seed).poisson(1.0, DRAWS)
+            labels = part["label"].astype(int).to_numpy()
+            places = [start + 2 * np.searchsorted(c, part[f"score{i}"], side="right") + labels for i, (start, c) in enumerate(zip(starts, cuts))]
+            for of_row, seed in zip(np.column_stack(places), part["seed"].to_numpy(np.int64).view(np.uint64)):
+                drawn = np.random.default_rng(seed).poisson(1.0, DRAWS)
+                for place in of_row:
+                    times[place, 0] += 1
+                    times[place, 1:] += drawn
         used = np.flatnonzero(times.any(axis=1))
         yield pd.DataFrame({"place": used, "times": list(times[used])})
 
-    rows = scored.select(F.col(score).alias("score"), "label", F.xxhash64(key).alias("seed"))
+    rows = scored.select(*[F.col(score).alias(f"score{i}") for i, score in enumerate(scores)], "label", F.xxhash64(key).alias("seed"))
     counted = rows.mapInPandas(sums, "place long, times array<long>")
     counted = counted.select("place", F.posexplode("times").alias("draw", "n")).groupBy("place", "draw").agg(F.sum("n").alias("n"))
-    times = np.zeros((2 * (len(cuts) + 1), DRAWS + 1))
+    times = np.zeros((starts[-1], DRAWS + 1))
     for row in counted.groupBy("place").agg(F.sort_array(F.collect_list(F.struct("draw", "n")))["n"].alias("times")).toLocalIterator():
         times[row.place] = row.times
-    negative, positive = times[::2], times[1::2]
-    with np.errstate(invalid="ignore"):
-        return (positive * (np.cumsum(negative, axis=0) - negative / 2)).sum(axis=0) / positive.sum(axis=0) / negative.sum(axis=0)
+    areas = []
+    for start, end in zip(starts, starts[1:]):
+        negative, positive = times[start:end:2], times[start + 1 : end : 2]
+        with np.errstate(invalid="ignore"):
+            areas.append((positive * (np.cumsum(negative, axis=0) - negative / 2)).sum(axis=0) / positive.sum(axis=0) / negative.sum(axis=0))
+    return areas
 
 
 def compare_areas(scored: DataFrame, key: str, champion: str, challenger: str) -> DataFrame:
@@ -178,7 +185,8 @@ def compare_areas(scored: DataFrame, key: str, champion: str, challenger: str) -
     found = [None] * 5
     if None not in areas:
         difference = areas[1] - areas[0]
-        drawn = _drawn_areas(scored, key, challenger) - _drawn_areas(scored, key, champion)
+        of_champion, of_challenger = _drawn_areas(scored, key, (champion, challenger))
+        drawn = of_challenger - of_champion
         # the classes of scores shift all draws alike, so the interval is moved to the exact difference
         lower, upper = np.nanquantile(drawn[1:], [0.025, 0.975]) + difference - drawn[0]
         found = [*areas, difference, float(lower), float(upper)]
