@@ -81,6 +81,13 @@ def test_star_counts_count_copies_once(spark):
     assert got == {10: 2, 11: 1, 12: 1}
 
 
+def test_batches_save_only_their_changes(spark):
+    first, second = _split(_arrivals(spark))
+    sink = _two_runs(spark, first, second, star_arrival_counts_stream, start_running_result)
+    state = spark._jvm.org.apache.hadoop.fs.Path(f"{sink.removesuffix('/sink')}/checkpoint/state/*/*/*.changelog")
+    assert len(state.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(state)) > 0
+
+
 def test_latest_vetting_stream_equals_batch_with_late_rows(spark):
     # Made-up vetting decisions for the test; the second file holds late and earlier-dated rows.
     t1, t2 = dt.datetime(2016, 1, 1), dt.datetime(2017, 1, 1)
