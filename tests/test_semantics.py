@@ -27,6 +27,7 @@ from transitlab.operators.profiling import (
 from transitlab.operators.projection import drop_columns, select_by_position
 from transitlab.operators.training import penalty_grid
 from transitlab.operators.vetting import latest_decisions
+from transitlab.plans.cleaning import clean
 
 
 def test_exclude_keeps_nulls_and_variants(spark):
@@ -188,6 +189,19 @@ def test_area_under_roc_is_null_without_both_classes(spark):
     assert area_under_roc(empty, "s", "y").collect()[0]["auc"] is None
 
 
+def test_constant_columns_of_every_type(spark):
+    same = "timestamp'2020-10-25 01:30:00' t, date'2020-01-01' d, 1.5BD n, cast('nan' as float) f, X'00ff' b, array(1) a, null z, 'x' s"
+    df = spark.range(20).selectExpr("id", "if(id = 7, null, 1) gap", "if(id = 7, -0.0D, 0.0D) zero", *same.split(", "))
+    assert constant_columns(df) == ["zero", "t", "d", "n", "f", "b", "a", "z", "s"]
+    assert constant_columns(df.limit(0)) == []
+
+
+def test_cleaning_does_not_sort_wide_rows(spark, capsys):
+    df = spark.range(50).selectExpr("id rowid", "if(id % 2 = 0, 'CONFIRMED', 'FALSE POSITIVE') koi_disposition", "id * 1.5D koi_ror", "0.1D koi_ror_err1", "-0.1D koi_ror_err2")
+    clean(df).explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
 def test_latest_decision_and_conflicts(spark):
     import datetime as dt
 
