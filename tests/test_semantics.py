@@ -189,6 +189,27 @@ def test_area_under_roc_is_null_without_both_classes(spark):
     assert area_under_roc(empty, "s", "y").collect()[0]["auc"] is None
 
 
+def test_area_under_roc_reads_the_scores_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    df = spark.range(1000).selectExpr("cast(id as double) s", "cast(id % 2 as double) y", "if(id % 3 = 0, null, 'g') g")
+    areas = area_under_roc(df.mapInArrow(counted, df.schema), "s", "y", group_cols=["g"]).collect()
+    assert read.value == 1000
+    for group in (None, "g"):
+        sub = [i for i in range(1000) if (i % 3 == 0) == (group is None)]
+        assert dict(areas)[group] == pytest.approx(_brute_auc(sub, [i % 2 for i in sub]), abs=1e-12)
+
+
+def test_area_under_roc_ranks_nan_highest(spark):
+    df = spark.createDataFrame([(math.nan, 1.0), (math.inf, 0.0), (-0.0, 1.0), (0.0, 0.0), (None, 1.0)], "s double, y double")
+    assert area_under_roc(df, "s", "y").first()["auc"] == (2 + 0.5) / 4
+
+
 def test_constant_columns_of_every_type(spark):
     same = "timestamp'2020-10-25 01:30:00' t, date'2020-01-01' d, 1.5BD n, cast('nan' as float) f, X'00ff' b, array(1) a, null z, 'x' s"
     df = spark.range(20).selectExpr("id", "if(id = 7, null, 1) gap", "if(id = 7, -0.0D, 0.0D) zero", *same.split(", "))
