@@ -1,8 +1,12 @@
 """Edge cases of the cleaning, profiling and feature operators, on small tables built here."""
 
 import math
+import os
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from transitlab.functions.expressions import hash_split_value
@@ -14,7 +18,7 @@ from transitlab.operators.cleaning import (
     fill_numeric_nulls,
     join_on_key,
 )
-from transitlab.operators.evaluation import approx_area_under_roc, area_under_roc
+from transitlab.operators.evaluation import _sums_of_sorted, approx_area_under_roc, area_under_roc
 from transitlab.operators.features import densify_vectors, feature_arrays, fit_scaler, validate_features
 from transitlab.operators.profiling import (
     approx_cardinality,
@@ -205,6 +209,12 @@ def test_area_under_roc_reads_the_scores_once(spark):
         assert dict(areas)[group] == pytest.approx(_brute_auc(sub, [i % 2 for i in sub]), abs=1e-12)
 
 
+def test_area_under_roc_runs_where_the_package_is_not_installed(tmp_path):
+    code = cloudpickle.dumps(_sums_of_sorted(["g"]))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"], input=code, cwd=tmp_path, env=env, check=True)
+
+
 def test_area_under_roc_ranks_nan_highest(spark):
     df = spark.createDataFrame([(math.nan, 1.0), (math.inf, 0.0), (-0.0, 1.0), (0.0, 0.0), (None, 1.0)], "s double, y double")
     assert area_under_roc(df, "s", "y").first()["auc"] == (2 + 0.5) / 4
